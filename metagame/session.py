@@ -56,3 +56,15 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir() or fallback
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """Folder of the tables the refresh jobs write.
+
+    ``spark.metagame.warehouse.dir`` when set; otherwise a ``warehouse`` folder inside the shared
+    checkpoint folder (``spark.checkpoint.dir``), which a cluster names on reliable storage.
+    """
+    explicit = spark.conf.get("spark.metagame.warehouse.dir", None)
+    if explicit:
+        return explicit
+    return checkpoint_dir(spark).rstrip("/") + "/warehouse"
