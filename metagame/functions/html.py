@@ -13,9 +13,10 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     """Decode HTML character references, as a browser does. NULL stays NULL."""
     return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)

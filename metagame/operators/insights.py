@@ -236,7 +236,8 @@ def card_synergy(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
     """
     names = (deck_card_names(deck_cards).groupBy("tournament_id", "player_id")
              .agg(F.array_sort(F.collect_list("card_name")).alias("names")))
-    outcomes = deck_outcomes(decks, records).join(names, ["tournament_id", "player_id"])
+    all_decks = deck_outcomes(decks, records)
+    outcomes = all_decks.join(names, ["tournament_id", "player_id"])
     n = F.size("names")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), F.greatest(n - 2, F.lit(-1))),
@@ -253,7 +254,7 @@ def card_synergy(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
                .where(F.col("support") >= min_support))
     singles = (outcomes.select(F.explode("names").alias("card_name"))
                .groupBy("card_name").agg(F.count(F.lit(1)).alias("n_decks")))
-    total = outcomes.agg(F.count(F.lit(1)).alias("_n"))
+    total = all_decks.agg(F.count(F.lit(1)).alias("_n"))
     a = singles.select(F.col("card_name").alias("card_a"), F.col("n_decks").alias("_na"))
     b = singles.select(F.col("card_name").alias("card_b"), F.col("n_decks").alias("_nb"))
     return (support.join(a, "card_a").join(b, "card_b").crossJoin(F.broadcast(total))
