@@ -15,9 +15,10 @@ from pyspark.errors import AnalysisException
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import insights, reports, staging
+from metagame.operators import approx, insights, pages, privacy, reports, staging
 from metagame.plans.dataset import Dataset
 from metagame.session import warehouse_dir
+from metagame.sources.documents import read_documents, write_documents
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str,
@@ -322,3 +323,71 @@ def late_document_report(spark: SparkSession, base_dir: str, days: int = 7) -> D
 def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players, decklists and matches per current document."""
     return docs_ops.ingest_summary(_current(Dataset(spark, base_dir), "players", "matches"))
+
+
+def document_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the current documents as JSON Lines (NULL fields kept) and read them back."""
+    ds = Dataset(spark, base_dir)
+    current = docs_ops.current_documents(ds.docs)
+    target = path or warehouse_dir(spark).rstrip("/") + "/documents_export"
+    write_documents(current, target)
+    return read_documents(spark, target)
+
+
+def pseudonymize_players(spark: SparkSession, base_dir: str, salt: str = "metagame") -> DataFrame:
+    """Write pseudonymised matches, deck cards and documents; return the matches."""
+    ds = Dataset(spark, base_dir)
+    write_table(spark, privacy.pseudonymize_deck_cards(ds.deck_cards, salt), "shared_deck_cards")
+    write_documents(privacy.pseudonymize_documents(docs_ops.current_documents(ds.docs), salt),
+                    warehouse_dir(spark).rstrip("/") + "/shared_documents")
+    return write_table(spark, privacy.pseudonymize_matches(ds.matches, salt), "shared_matches")
+
+
+# Approximate answers -----------------------------------------------------------------------
+
+def approx_top_cards(spark: SparkSession, base_dir: str, share: float = 0.01,
+                     k: int = 2000) -> DataFrame:
+    """Card URLs above a share of all copies, found with a one-pass heavy-hitter summary."""
+    return approx.approx_top_cards(Dataset(spark, base_dir).deck_cards, share, k)
+
+
+def deck_win_rate_quantiles(spark: SparkSession, base_dir: str,
+                            seasons: Sequence[str] | None = None,
+                            min_matches: int = 10) -> DataFrame:
+    """Approximate quantiles of tournament win rates per season."""
+    filtered = reports.filtered_deck_results(Dataset(spark, base_dir).deck_results, seasons,
+                                             min_matches)
+    return approx.win_rate_quantiles(filtered)
+
+
+# Crawled pages -----------------------------------------------------------------------------
+
+def page_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the page store: one page per page key from repeated fetches."""
+    return write_table(spark, pages.page_store(Dataset(spark, base_dir).site_pages), "page_store")
+
+
+def list_pages_to_come(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Later list pages the crawl must still visit."""
+    return pages.list_pages_to_come(Dataset(spark, base_dir).site_pages)
+
+
+def missing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site pages the crawl still needs."""
+    return pages.missing_pages(Dataset(spark, base_dir).site_pages)
+
+
+def new_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed tournaments with no delivered document."""
+    ds = Dataset(spark, base_dir)
+    return pages.new_tournaments(ds.site_pages, ds.docs)
+
+
+def site_crawl_collect(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write one JSON document per newly finished tournament from the crawled pages."""
+    ds = Dataset(spark, base_dir)
+    collected, rejects = pages.collect_tournaments(ds.site_pages, ds.docs)
+    write_table(spark, rejects, "crawl_rejects")
+    target = path or warehouse_dir(spark).rstrip("/") + "/collected_documents"
+    write_documents(collected, target)
+    return read_documents(spark, target)
