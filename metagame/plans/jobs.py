@@ -8,6 +8,7 @@ parameters, and returns a DataFrame. Refresh jobs also write their table under
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
 from metagame.operators import approx, insights, pages, privacy, reports, staging
 from metagame.plans.dataset import Dataset
-from metagame.session import warehouse_dir
+from metagame.session import checkpoint_dir, warehouse_dir
+from metagame.streaming import jobs as stream_jobs
 from metagame.sources.documents import read_documents, write_documents
 
 
@@ -391,3 +393,32 @@ def site_crawl_collect(spark: SparkSession, base_dir: str, path: str | None = No
     target = path or warehouse_dir(spark).rstrip("/") + "/collected_documents"
     write_documents(collected, target)
     return read_documents(spark, target)
+
+
+# Streams -----------------------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str, landing_dir: str) -> tuple[str, str]:
+    """Output root and checkpoint of stream ``name`` over ``landing_dir`` (stable across runs)."""
+    tag = hashlib.sha1(landing_dir.encode("utf-8")).hexdigest()[:12]
+    base = checkpoint_dir(spark).rstrip("/") + f"/streams/{name}-{tag}"
+    return base + "/tables", base + "/checkpoint"
+
+
+def incremental_document_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage tournament headers from the documents read as a stream, each tournament once."""
+    root, ckpt = _stream_folders(spark, "incremental_document_ingest", base_dir)
+    return stream_jobs.incremental_document_ingest(spark, base_dir, root, ckpt)
+
+
+def daily_attendance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tournaments and entrants per day, maintained as documents arrive."""
+    root, ckpt = _stream_folders(spark, "daily_attendance_stream", base_dir)
+    return stream_jobs.daily_attendance_stream(spark, base_dir, root, ckpt)
+
+
+def live_deck_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deck results mart kept current as documents stream in."""
+    ds = Dataset(spark, base_dir)
+    root, ckpt = _stream_folders(spark, "live_deck_results_stream", base_dir)
+    catalog = write_table(spark, ds.catalog, "card_catalog")
+    return stream_jobs.live_deck_results_stream(spark, base_dir, catalog, ds.card_sets, root, ckpt)
