@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import approx, insights, pages, privacy, reports, staging
+from metagame.operators import approx, graph, insights, pages, privacy, reports, staging
 from metagame.plans.dataset import Dataset
 from metagame.session import checkpoint_dir, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
@@ -422,3 +422,10 @@ def live_deck_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root, ckpt = _stream_folders(spark, "live_deck_results_stream", base_dir)
     catalog = write_table(spark, ds.catalog, "card_catalog")
     return stream_jobs.live_deck_results_stream(spark, base_dir, catalog, ds.card_sets, root, ckpt)
+
+
+# Graph and models --------------------------------------------------------------------------
+
+def near_duplicate_decks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Families of decks that differ by small edits."""
+    return graph.near_duplicate_decks(Dataset(spark, base_dir).deck_cards)

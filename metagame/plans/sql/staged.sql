@@ -6,6 +6,13 @@ current_docs AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC) AS _pick
     FROM tournament_docs) WHERE _pick = 1
 ),
+first_docs AS (
+  SELECT * EXCLUDE (_pick) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, source_file) AS _pick
+    FROM tournament_docs
+    WHERE regexp_full_match(date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.000Z')
+      AND try_strptime(date, '%Y-%m-%dT%H:%M:%S.000Z') IS NOT NULL) WHERE _pick = 1
+),
 tournaments AS (
   SELECT id AS tournament_id, name,
          try_strptime(date, '%Y-%m-%dT%H:%M:%S.000Z') AS started_at,
