@@ -309,3 +309,23 @@ def card_counter_picks(matches: DataFrame, decks: DataFrame, deck_cards: DataFra
 def match_sides_with_seasons(matches: DataFrame, seasons: DataFrame) -> DataFrame:
     """Seats of every match with its tournament's season (NULL when unknown)."""
     return match_sides(matches).join(seasons.select("tournament_id", "season"), "tournament_id", "left")
+
+
+def deck_pair_results(matches: DataFrame, decks: DataFrame) -> DataFrame:
+    """Per ordered pair of different decks: matches between them and the first deck's wins.
+
+    Both players must have a deck; a draw counts half a win to each side.
+    """
+    d = decks.select("tournament_id", "player_id", "deck")
+    d1 = d.select("tournament_id", F.col("player_id").alias("player1"), F.col("deck").alias("deck1"))
+    d2 = d.select("tournament_id", F.col("player_id").alias("player2"), F.col("deck").alias("deck2"))
+    both = matches.join(d1, ["tournament_id", "player1"]).join(d2, ["tournament_id", "player2"])
+    score1 = (F.when(F.col("winner").isNull(), F.lit(0.5))
+              .when(F.col("winner") == F.col("player1"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    sides = both.select(F.explode(F.array(
+        F.struct(F.col("deck1").alias("deck"), F.col("deck2").alias("opponent"), score1.alias("s")),
+        F.struct(F.col("deck2").alias("deck"), F.col("deck1").alias("opponent"),
+                 (F.lit(1.0) - score1).alias("s")))).alias("x")).select("x.*")
+    return (sides.where(F.col("deck") != F.col("opponent"))
+            .groupBy("deck", "opponent")
+            .agg(F.count(F.lit(1)).alias("n_matches"), F.sum("s").alias("wins")))

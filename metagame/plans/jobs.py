@@ -11,12 +11,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import approx, graph, insights, pages, privacy, reports, staging
+from metagame.operators import approx, graph, insights, learning, pages, privacy, ratings, reports, staging
 from metagame.plans.dataset import Dataset
 from metagame.session import checkpoint_dir, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
@@ -429,3 +430,80 @@ def live_deck_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_decks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Families of decks that differ by small edits."""
     return graph.near_duplicate_decks(Dataset(spark, base_dir).deck_cards)
+
+
+def player_elo_ratings(spark: SparkSession, base_dir: str, chunk: str = "month") -> DataFrame:
+    """Elo rating of every player after replaying all matches in time order."""
+    ds = Dataset(spark, base_dir)
+    return ratings.elo_ratings(ds.matches, ds.tournaments, chunk)
+
+
+def deck_matchup_strength(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
+    """Bradley-Terry strength of every deck with ``min_matches`` decided head-to-head matches.
+
+    Output: ``deck, strength, n_matches, win_rate, rank`` (rank 1 is the strongest deck).
+    """
+    ds = Dataset(spark, base_dir)
+    pairs = insights.deck_pair_results(ds.matches, ds.player_decks).checkpoint()
+    totals = pairs.groupBy("deck").agg(F.sum("n_matches").alias("n_matches"), F.sum("wins").alias("w"))
+    kept = totals.where(F.col("n_matches") >= min_matches).select("deck")
+    qualified = (pairs.join(kept, "deck", "left_semi")
+                 .join(kept.withColumnRenamed("deck", "opponent"), "opponent", "left_semi"))
+    fitted = ratings.bradley_terry(qualified)
+    order = Window.orderBy(F.col("strength").desc(), F.col("deck").asc())
+    return (fitted.join(totals, "deck")
+            .select("deck", "strength", F.col("n_matches").cast("long").alias("n_matches"),
+                    (F.col("w") / F.col("n_matches")).alias("win_rate"))
+            .withColumn("rank", F.rank().over(order)))
+
+
+def deck_archetype_clusters(spark: SparkSession, base_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
+    """Deck archetypes learned by k-means on card content."""
+    ds = Dataset(spark, base_dir)
+    return learning.deck_archetype_clusters(ds.player_decks, ds.deck_cards, k, seed)
+
+
+def match_outcome_model(spark: SparkSession, base_dir: str, train_share: float = 0.8) -> DataFrame:
+    """Fit the match outcome model on earlier matches; return train and held-out metrics.
+
+    The model is saved under the warehouse folder as ``match_outcome_model``.
+    """
+    ds = Dataset(spark, base_dir)
+    features = learning.match_features(ds.matches, ds.tournaments, ds.player_records,
+                                       ds.player_decks, ds.deck_results).checkpoint()
+    model, metrics = learning.match_outcome_model(features, train_share)
+    model.write().overwrite().save(warehouse_dir(spark).rstrip("/") + "/match_outcome_model")
+    return metrics
+
+
+# Dashboard refresh -------------------------------------------------------------------------
+
+def metagame_dashboard(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
+                       min_matches: int = 10, share: float = 0.001, n_cards: int = 5) -> DataFrame:
+    """Refresh every dashboard answer at once for the chosen filters.
+
+    The mart is built and written once; the counts, leaderboard, deck trends, chart points and
+    card usage are then computed from the written mart and catalog, and each is written under
+    ``dashboard/``. Returns one row per answer: its name, row count and location.
+    """
+    ds = Dataset(spark, base_dir)
+    results = write_table(spark, ds.deck_results, "deck_results", partition_by=["season"])
+    catalog = write_table(spark, ds.catalog, "card_catalog")
+    deck_cards = write_table(spark, ds.deck_cards, "deck_cards")
+    filtered = reports.filtered_deck_results(results, seasons, min_matches)
+    stats = reports.deck_season_stats(filtered)
+    shares = reports.card_usage_share(reports.card_copies(
+        reports.cards_in_scope(deck_cards, catalog, filtered)))
+    answers = {
+        "kpis": reports.kpis(results, catalog, deck_cards),
+        "season_options": reports.season_options(results),
+        "top_decks": reports.top_decks(reports.popular_decks(results, seasons, share)),
+        "deck_season_points": reports.deck_season_points(stats),
+        "deck_trend": reports.deck_trend(stats),
+        "top_cards_per_set": reports.top_cards_per_set(shares, n_cards),
+    }
+    rows = []
+    for name, df in answers.items():
+        written = write_table(spark, df, f"dashboard/{name}")
+        rows.append((name, written.count(), warehouse_dir(spark).rstrip("/") + f"/dashboard/{name}"))
+    return spark.createDataFrame(rows, "answer string, n_rows long, path string")

@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "metagame",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_defaults(spark)
+    ship_package(spark)
     return spark
 
 
@@ -68,3 +69,33 @@ def warehouse_dir(spark: SparkSession) -> str:
     if explicit:
         return explicit
     return checkpoint_dir(spark).rstrip("/") + "/warehouse"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (pandas UDFs reference its modules).
+
+    Packs the installed package folder into a zip once per application and adds it with
+    ``addPyFile``; on a cluster where the package is already installed on the workers this only
+    adds a small archive.
+    """
+    import io
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_metagame_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = os.path.join(tempfile.mkdtemp(prefix="metagame-pkg-"), "metagame.zip")
+    with open(target, "wb") as f:
+        f.write(buffer.getvalue())
+    sc.addPyFile(target)
+    sc._metagame_shipped = True
