@@ -432,10 +432,10 @@ def near_duplicate_decks(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.near_duplicate_decks(Dataset(spark, base_dir).deck_cards)
 
 
-def player_elo_ratings(spark: SparkSession, base_dir: str, chunk: str = "month") -> DataFrame:
+def player_elo_ratings(spark: SparkSession, base_dir: str, max_matches: int = 1_000_000) -> DataFrame:
     """Elo rating of every player after replaying all matches in time order."""
     ds = Dataset(spark, base_dir)
-    return ratings.elo_ratings(ds.matches, ds.tournaments, chunk)
+    return ratings.elo_ratings(ds.matches, ds.tournaments, max_matches)
 
 
 def deck_matchup_strength(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from metagame.operators import graph, learning, ratings
@@ -87,7 +88,8 @@ def test_near_duplicate_links_small_edits_only(spark):
     assert got["Xen x2, Yak x2, Zed x2"] == ("Xen x2, Yak x2, Zed x2", 1)
 
 
-def test_elo_matches_sequential_replay(spark, small_dataset):
+@pytest.mark.parametrize("max_matches", [1_000_000, 700])
+def test_elo_matches_sequential_replay(spark, small_dataset, max_matches):
     ds = Dataset(spark, small_dataset)
     games = (ds.matches.join(ds.tournaments.select("tournament_id", "started_at"), "tournament_id")
              .orderBy("started_at", "tournament_id", "match_seq").collect())
@@ -102,7 +104,8 @@ def test_elo_matches_sequential_replay(spark, small_dataset):
         ea = 1 / (1 + 10 ** ((rb - ra) / 400))
         rating[g.player1] = ra + 32 * (s - ea)
         rating[g.player2] = rb + 32 * ((1 - s) - (1 - ea))
-    got = {r.player_id: (r.rating, r.n_matches) for r in jobs.player_elo_ratings(spark, small_dataset).collect()}
+    got = {r.player_id: (r.rating, r.n_matches)
+           for r in jobs.player_elo_ratings(spark, small_dataset, max_matches=max_matches).collect()}
     assert set(got) == set(count)
     for p, (r, n) in got.items():
         assert n == count[p]
