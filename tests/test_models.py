@@ -165,3 +165,16 @@ def test_outcome_model_learns_a_real_signal(spark):
     test = {r.split: r for r in metrics.collect()}["test"]
     assert test.n_matches > 500
     assert test.accuracy > 0.65 and test.auc > 0.7
+
+
+def test_prior_records_count_only_earlier_tournaments(spark):
+    # Made-up history of two decks over three days, two tournaments on the middle day.
+    rows = [("d1", "t1", "2025-01-01 10:00:00", 4, 3), ("d1", "t2", "2025-01-02 09:00:00", 2, 1),
+            ("d1", "t3", "2025-01-02 09:00:00", 6, 2), ("d1", "t4", "2025-01-03 08:00:00", 1, 1),
+            ("d2", "t2", "2025-01-02 09:00:00", 5, 5)]
+    df = (spark.createDataFrame(rows, "deck string, tournament_id string, t string, n_matches long, n_wins long")
+          .withColumn("started_at", F.to_timestamp("t")))
+    got = {(r.deck, r.tournament_id): (r.prior_matches, r.prior_wins)
+           for r in learning._prior(df, "deck").collect()}
+    assert got == {("d1", "t1"): (0, 0), ("d1", "t2"): (4, 3), ("d1", "t3"): (6, 4),
+                   ("d1", "t4"): (12, 6), ("d2", "t2"): (0, 0)}
