@@ -34,6 +34,38 @@ def player_decks(deck_cards: DataFrame) -> DataFrame:
     return deck_signature(deck_cards, ["tournament_id", "player_id"])
 
 
+def _render(lines: F.Column) -> F.Column:
+    items = F.array_sort(F.transform(lines, lambda l: F.struct(l["name"].alias("n"), l["count"].alias("c"))))
+    return F.array_join(F.transform(items, lambda i: F.concat(i["n"], F.lit(" x"), i["c"].cast("string"))), ", ")
+
+
+def player_decks_from_documents(current: DataFrame) -> DataFrame:
+    """``player_decks`` computed inside each current document, without a shuffle.
+
+    A player's decklist is already whole in the document, so the deck string is built from it
+    directly. A document that lists a player id twice first merges that player's lists (NULL ids
+    count as one id), which gives the same rows as grouping the flattened lines.
+    """
+    ids = F.transform("players", lambda p: p["id"])
+    distinct_ids = F.array_distinct(ids)
+    merged = F.when(
+        F.size("players") != F.size(distinct_ids),
+        F.transform(distinct_ids, lambda pid: F.struct(
+            pid.alias("id"),
+            F.flatten(F.transform(F.filter("players", lambda p: p["id"].eqNullSafe(pid)),
+                                  lambda p: F.coalesce(p["decklist"], F.array().cast(
+                                      "array<struct<type:string,url:string,name:string,count:int>>"))))
+            .alias("decklist")))
+    ).otherwise(F.transform("players", lambda p: F.struct(p["id"].alias("id"), p["decklist"].alias("decklist"))))
+    players = current.select(F.col("id").alias("tournament_id"), F.explode(merged).alias("p"))
+    counts = F.filter(F.transform("p.decklist", lambda l: l["count"]), lambda c: c.isNotNull())
+    n_cards = F.when(F.size(counts) > 0,
+                     F.aggregate(counts, F.lit(0).cast("long"), lambda acc, c: acc + c))
+    return (players.where(F.size("p.decklist") > 0)
+            .select("tournament_id", F.col("p.id").alias("player_id"),
+                    _render(F.col("p.decklist")).alias("deck"), n_cards.alias("n_cards")))
+
+
 def match_sides(matches: DataFrame) -> DataFrame:
     """Each match as two rows, one per seat: ``(tournament_id, match_seq, player_id, won, draw)``."""
     seats = F.explode(F.array(F.col("player1"), F.col("player2"))).alias("player_id")

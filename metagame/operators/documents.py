@@ -23,7 +23,9 @@ def _newest_first():
 def current_documents(docs: DataFrame) -> DataFrame:
     """One row per tournament id: its latest delivery (greater ``source_file`` on equal times).
 
-    Select the needed columns before calling, so that only they are shuffled.
+    One shuffle on the id; the result stays hash-partitioned by tournament id, so the
+    per-tournament and per-player steps after it (deck strings, player records, their join) run
+    without another shuffle. Select the needed columns before calling, so that only they move.
     """
     w = Window.partitionBy("id").orderBy(*_newest_first())
     return (docs.withColumn("_pick", F.row_number().over(w))

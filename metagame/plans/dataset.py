@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from metagame.operators import catalog, decks, staging
+from metagame.operators.documents import current_documents
 from metagame.sources import tables
 
 
@@ -62,7 +63,8 @@ class Dataset:
 
     @cached_property
     def player_decks(self) -> DataFrame:
-        return decks.player_decks(self.deck_cards)
+        current = current_documents(self.docs.select("id", "source_file", "received_at", "players"))
+        return decks.player_decks_from_documents(current)
 
     @cached_property
     def player_records(self) -> DataFrame:

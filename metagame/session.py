@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 # partitioning on a subset of the join keys (every per-tournament step is hashed by tournament id
 # once, and per-player joins then run without another shuffle; a tournament holds at most a few
 # thousand entrants, so co-partitioning on tournament id alone cannot create a hot task).
+# A tournament document can hold thousands of entrants with their decklists, so the Parquet reader
+# decodes them in small batches of rows; the default 4096 rows of such documents overflow a task's
+# memory.
 DEFAULT_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
