@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
@@ -22,19 +21,25 @@ from metagame.plans.dataset import Dataset
 from metagame.session import checkpoint_dir, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
 from metagame.sources.documents import read_documents, write_documents
+from metagame.sources.snapshots import latest_snapshot, new_id, write_snapshot
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str,
                 partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace warehouse table ``name`` with ``df`` and return the table as written."""
-    path = warehouse_dir(spark).rstrip("/") + "/" + name
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write a new snapshot of warehouse table ``name``, which replaces the current one.
+
+    Nothing is deleted: the table's current content is its newest snapshot
+    (``metagame.sources.snapshots``). Returns the snapshot as written.
+    """
+    path = write_snapshot(df, warehouse_dir(spark), name, list(partition_by) if partition_by else None)
     return spark.read.parquet(path).select(*df.columns)
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for ``name`` under the warehouse folder."""
+    return warehouse_dir(spark).rstrip("/") + f"/{name}/snapshot={new_id()}"
+
+
 # Staging and refresh jobs -------------------------------------------------------------------
 
 def stage_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,15 +306,10 @@ def card_counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20
 def latest_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the delivered documents into the current-document table and list its rows."""
     ds = Dataset(spark, base_dir)
-    path = warehouse_dir(spark).rstrip("/") + "/current_documents"
     incoming = docs_ops.latest_documents(ds.docs)
-    try:
-        merged = docs_ops.merge_latest(spark.read.parquet(path), incoming)
-    except AnalysisException:
-        # No current-document table yet: this run creates it.
-        merged = incoming
-    # The merged rows are checkpointed first, so overwriting the table they were read from is safe.
-    written = write_table(spark, merged.checkpoint(), "current_documents")
+    current = latest_snapshot(spark, warehouse_dir(spark), "current_documents")
+    merged = incoming if current is None else docs_ops.merge_latest(current, incoming)
+    written = write_table(spark, merged, "current_documents")
     return written.select("id", "source_file", "received_at", "n_matches")
 
 
@@ -332,7 +332,7 @@ def document_export(spark: SparkSession, base_dir: str, path: str | None = None)
     """Write the current documents as JSON Lines (NULL fields kept) and read them back."""
     ds = Dataset(spark, base_dir)
     current = docs_ops.current_documents(ds.docs)
-    target = path or warehouse_dir(spark).rstrip("/") + "/documents_export"
+    target = path or _new_folder(spark, "documents_export")
     write_documents(current, target)
     return read_documents(spark, target)
 
@@ -342,7 +342,7 @@ def pseudonymize_players(spark: SparkSession, base_dir: str, salt: str = "metaga
     ds = Dataset(spark, base_dir)
     write_table(spark, privacy.pseudonymize_deck_cards(ds.deck_cards, salt), "shared_deck_cards")
     write_documents(privacy.pseudonymize_documents(docs_ops.current_documents(ds.docs), salt),
-                    warehouse_dir(spark).rstrip("/") + "/shared_documents")
+                    _new_folder(spark, "shared_documents"))
     return write_table(spark, privacy.pseudonymize_matches(ds.matches, salt), "shared_matches")
 
 
@@ -391,7 +391,7 @@ def site_crawl_collect(spark: SparkSession, base_dir: str, path: str | None = No
     ds = Dataset(spark, base_dir)
     collected, rejects = pages.collect_tournaments(ds.site_pages, ds.docs)
     write_table(spark, rejects, "crawl_rejects")
-    target = path or warehouse_dir(spark).rstrip("/") + "/collected_documents"
+    target = path or _new_folder(spark, "collected_documents")
     write_documents(collected, target)
     return read_documents(spark, target)
 
@@ -472,7 +472,7 @@ def match_outcome_model(spark: SparkSession, base_dir: str, train_share: float =
     features = learning.match_features(ds.matches, ds.tournaments, ds.player_records,
                                        ds.player_decks, ds.deck_results).checkpoint()
     model, metrics = learning.match_outcome_model(features, train_share)
-    model.write().overwrite().save(warehouse_dir(spark).rstrip("/") + "/match_outcome_model")
+    model.write().save(_new_folder(spark, "match_outcome_model"))
     return metrics
 
 
@@ -504,6 +504,26 @@ def metagame_dashboard(spark: SparkSession, base_dir: str, seasons: Sequence[str
     }
     rows = []
     for name, df in answers.items():
-        written = write_table(spark, df, f"dashboard/{name}")
-        rows.append((name, written.count(), warehouse_dir(spark).rstrip("/") + f"/dashboard/{name}"))
+        path = write_snapshot(df, warehouse_dir(spark), f"dashboard/{name}")
+        rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "answer string, n_rows long, path string")
+
+
+def archetype_season_share(spark: SparkSession, base_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
+    """Share of each season's players per learned deck archetype.
+
+    Decks are clustered as in ``deck_archetype_clusters``; each player deck with a known season
+    counts for its deck's archetype. Output: ``season, archetype, signature, n_players, share``.
+    """
+    ds = Dataset(spark, base_dir)
+    clusters = learning.deck_archetype_clusters(ds.player_decks, ds.deck_cards, k, seed).select(
+        "deck", "archetype", "signature")
+    labelled = (ds.player_decks.select("tournament_id", "deck")
+                .join(ds.seasons.where(F.col("season").isNotNull()).select("tournament_id", "season"),
+                      "tournament_id")
+                .join(clusters, "deck"))
+    per = labelled.groupBy("season", "archetype", "signature").agg(F.count(F.lit(1)).alias("n_players"))
+    totals = per.groupBy("season").agg(F.sum("n_players").alias("_total"))
+    return (per.join(totals, "season")
+            .select("season", "archetype", "signature", "n_players",
+                    (F.col("n_players") / F.col("_total")).alias("share")))

@@ -99,3 +99,14 @@ def test_pseudonyms_keep_every_aggregate(spark, small_dataset):
     assert decks.select("player_id").where(F.length("player_id") != 64).count() == 0
     assert_same_rows(decks.select("tournament_id", "deck").collect(),
                      player_decks(ds.deck_cards).select("tournament_id", "deck").collect(), "decks")
+
+
+def test_dashboard_refresh_equals_each_answer(spark, small_dataset):
+    summary = {r.answer: r for r in jobs.metagame_dashboard(spark, small_dataset).collect()}
+    for name in ("kpis", "season_options", "top_decks", "deck_season_points", "deck_trend",
+                 "top_cards_per_set"):
+        written = spark.read.parquet(summary[name].path)
+        expected = getattr(jobs, name)(spark, small_dataset)
+        assert written.columns == expected.columns
+        assert summary[name].n_rows == written.count()
+        assert_same_rows(written.collect(), expected.collect(), name)

@@ -178,3 +178,17 @@ def test_prior_records_count_only_earlier_tournaments(spark):
            for r in learning._prior(df, "deck").collect()}
     assert got == {("d1", "t1"): (0, 0), ("d1", "t2"): (4, 3), ("d1", "t3"): (6, 4),
                    ("d1", "t4"): (12, 6), ("d2", "t2"): (0, 0)}
+
+
+def test_archetype_shares_sum_to_one_per_season(spark, small_dataset):
+    rows = jobs.archetype_season_share(spark, small_dataset, k=3).collect()
+    totals = collections.defaultdict(float)
+    players = collections.Counter()
+    for r in rows:
+        totals[r.season] += r.share
+        players[r.season] += r.n_players
+    expected = {r.season: r.n for r in
+                jobs.deck_popularity_share(spark, small_dataset).groupBy("season")
+                .agg(F.sum("n_players").alias("n")).collect()}
+    assert dict(players) == expected
+    assert all(abs(t - 1.0) < 1e-9 for t in totals.values())
