@@ -8,9 +8,10 @@ size, and the edge list is checkpointed every round so the lineage stays short.
 Near-duplicate decks are linked without comparing all pairs: two item multisets A and B have a
 symmetric difference of at most 2 items exactly when deleting ``|A-B|`` items from A and ``|B-A|``
 items from B gives the same multiset with ``|A-B| + |B-A| <= 2``. Every deck emits its deletion
-variants (itself, minus one item, minus two items) as keys; decks sharing a key are linked to one
-anchor per key (the undeleted deck if present, else the smallest one-deletion deck), which keeps
-the edge count linear in the number of keys and gives the same components as linking all pairs.
+variants (itself, minus one item, minus two items) as hashed keys; decks sharing a key are linked
+to one anchor per key (the undeleted deck if present, else the smallest one-deletion deck), which
+keeps the edge count linear in the number of keys and gives the same components as linking all
+pairs.
 """
 
 from __future__ import annotations
@@ -71,22 +72,37 @@ def deck_items(deck_cards: DataFrame) -> DataFrame:
             .select("tournament_id", "player_id", F.array_join("items", ", ").alias("deck"), "items"))
 
 
-_KEYS_TYPE = "array<struct<d:int,rest:array<string>>>"
+_MOD = 2147483647  # 2^31 - 1: three independent item hashes reduced below it
 
 
-def _deletion_keys(items: F.Column) -> F.Column:
-    """The multiset itself (d=0), minus each item (d=1) and minus each pair of items (d=2)."""
-    n = F.size(items)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    one = F.transform(idx, lambda i: F.struct(
-        F.lit(1).alias("d"), F.filter(items, lambda x, k: k != i).alias("rest")))
-    two = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.filter(idx, lambda j: j > i),
-        lambda j: F.struct(F.lit(2).alias("d"),
-                           F.filter(items, lambda x, k: (k != i) & (k != j)).alias("rest")))))
-    zero = F.array(F.struct(F.lit(0).alias("d"), items.alias("rest")))
-    empty = F.array().cast(_KEYS_TYPE)
-    return F.concat(zero, F.when(n >= 1, one).otherwise(empty), F.when(n >= 2, two).otherwise(empty))
+def _item_hashes(item: F.Column) -> list[F.Column]:
+    return [F.pmod(F.xxhash64(F.lit(seed), item), F.lit(_MOD)) for seed in ("a", "b", "c")]
+
+
+def deletion_keys(decks: DataFrame) -> DataFrame:
+    """``(deck_id, h1, h2, h3, d)``: hashes of each deck's item multiset after deleting d items.
+
+    A multiset is hashed as the sums of three independent 31-bit item hashes, so deleting items
+    subtracts their hashes and every deletion variant costs O(1): one row per deck (d=0), per
+    item (d=1) and per pair of items (d=2, from a self join of the deck's items), with no
+    intermediate lists. Two different multisets share all three sums with probability about
+    2^-90.
+    """
+    items = decks.select("deck_id", F.posexplode("items").alias("pos", "item")).select(
+        "deck_id", "pos", *[h.alias(f"a{i}") for i, h in enumerate(_item_hashes(F.col("item")), 1)])
+    totals = items.groupBy("deck_id").agg(*[F.sum(f"a{i}").alias(f"t{i}") for i in (1, 2, 3)])
+    zero = totals.select("deck_id", *[F.col(f"t{i}").alias(f"h{i}") for i in (1, 2, 3)],
+                         F.lit(0).alias("d"))
+    one = items.join(totals, "deck_id").select(
+        "deck_id", *[(F.col(f"t{i}") - F.col(f"a{i}")).alias(f"h{i}") for i in (1, 2, 3)],
+        F.lit(1).alias("d"))
+    left = items.select("deck_id", F.col("pos").alias("p"), *[F.col(f"a{i}").alias(f"x{i}") for i in (1, 2, 3)])
+    right = items.select("deck_id", F.col("pos").alias("q"), *[F.col(f"a{i}").alias(f"y{i}") for i in (1, 2, 3)])
+    two = (left.join(right, "deck_id").where(F.col("p") < F.col("q")).join(totals, "deck_id")
+           .select("deck_id", *[(F.col(f"t{i}") - F.col(f"x{i}") - F.col(f"y{i}")).alias(f"h{i}")
+                                for i in (1, 2, 3)], F.lit(2).alias("d")))
+    return (zero.unionByName(one).unionByName(two)
+            .groupBy("h1", "h2", "h3", "deck_id").agg(F.min("d").alias("d")))
 
 
 def near_duplicate_decks(deck_cards: DataFrame) -> DataFrame:
@@ -100,17 +116,14 @@ def near_duplicate_decks(deck_cards: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).alias("n_players"))
              .withColumn("deck_id", F.monotonically_increasing_id())
              .checkpoint())
-    keys = (decks.select("deck_id", F.explode(_deletion_keys(F.col("items"))).alias("k"))
-            .select("deck_id", F.col("k.d").alias("d"),
-                    F.sha2(F.to_json(F.col("k.rest")), 256).alias("key"))
-            .groupBy("key", "deck_id").agg(F.min("d").alias("d")))
-    anchors = (keys.groupBy("key")
+    keys = deletion_keys(decks)
+    anchors = (keys.groupBy("h1", "h2", "h3")
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.min(F.when(F.col("d") == 0, F.col("deck_id"))).alias("_d0"),
                     F.min(F.when(F.col("d") == 1, F.col("deck_id"))).alias("_d1"))
                .where(F.col("_n") > 1))
     src = F.when(F.col("_d0").isNotNull(), F.col("_d0")).when(F.col("d") == 1, F.col("_d1"))
-    edges = (keys.join(anchors, "key")
+    edges = (keys.join(anchors, ["h1", "h2", "h3"])
              .select(src.alias("u"), F.col("deck_id").alias("v"))
              .where(F.col("u").isNotNull() & (F.col("u") != F.col("v"))))
     comp = connected_components(edges)
