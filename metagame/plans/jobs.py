@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metagame.operators import catalog as cat
@@ -439,9 +439,10 @@ def player_elo_ratings(spark: SparkSession, base_dir: str, max_matches: int = 1_
 
 
 def deck_matchup_strength(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
-    """Bradley-Terry strength of every deck with ``min_matches`` decided head-to-head matches.
+    """Bradley-Terry strength of every deck with ``min_matches`` head-to-head matches.
 
-    Output: ``deck, strength, n_matches, win_rate, rank`` (rank 1 is the strongest deck).
+    Output: ``deck, strength, n_matches, win_rate``; strength is on the log-odds scale, so two
+    decks' strength difference gives the model's odds of one beating the other.
     """
     ds = Dataset(spark, base_dir)
     pairs = insights.deck_pair_results(ds.matches, ds.player_decks).checkpoint()
@@ -450,11 +451,9 @@ def deck_matchup_strength(spark: SparkSession, base_dir: str, min_matches: int =
     qualified = (pairs.join(kept, "deck", "left_semi")
                  .join(kept.withColumnRenamed("deck", "opponent"), "opponent", "left_semi"))
     fitted = ratings.bradley_terry(qualified)
-    order = Window.orderBy(F.col("strength").desc(), F.col("deck").asc())
     return (fitted.join(totals, "deck")
             .select("deck", "strength", F.col("n_matches").cast("long").alias("n_matches"),
-                    (F.col("w") / F.col("n_matches")).alias("win_rate"))
-            .withColumn("rank", F.rank().over(order)))
+                    (F.col("w") / F.col("n_matches")).alias("win_rate")))
 
 
 def deck_archetype_clusters(spark: SparkSession, base_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
