@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metagame.functions import set_code_of_url
 from metagame.functions.html import class_pattern, element_inner, html_unescape, strip_tags, unicode_strip
+from metagame.operators.joins import broadcast_checked
 
 CATALOG_COLUMNS = ["card_url", "name", "element", "hp", "stage", "evolves_from", "weakness",
                    "retreat", "set_code"]
@@ -133,7 +134,7 @@ def card_urls_to_fetch(docs: DataFrame, pages: DataFrame) -> DataFrame:
 def unknown_card_urls(deck_cards: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pokémon lines of the staged deck cards whose URL has no catalog row, per URL."""
     lines = deck_cards.where(is_pokemon(F.col("card_type")))
-    return (lines.join(catalog.select("card_url"), "card_url", "left_anti")
+    return (lines.join(broadcast_checked(catalog.select("card_url")), "card_url", "left_anti")
             .groupBy("card_url")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.countDistinct("tournament_id").alias("n_tournaments")))

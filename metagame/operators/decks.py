@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metagame.functions import half_up_rate
+from metagame.operators.joins import broadcast_checked
 
 
 def deck_signature(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -39,25 +40,27 @@ def _render(lines: F.Column) -> F.Column:
     return F.array_join(F.transform(items, lambda i: F.concat(i["n"], F.lit(" x"), i["c"].cast("string"))), ", ")
 
 
-def player_decks_from_documents(current: DataFrame) -> DataFrame:
+def player_decks_from_documents(entries: DataFrame) -> DataFrame:
     """``player_decks`` computed inside each current document, without a shuffle.
 
+    ``entries`` holds per tournament its players' ids and decklists (``staging.current_entries``).
     A player's decklist is already whole in the document, so the deck string is built from it
     directly. A document that lists a player id twice first merges that player's lists (NULL ids
     count as one id), which gives the same rows as grouping the flattened lines.
     """
-    ids = F.transform("players", lambda p: p["id"])
+    players_col = F.col("entries")
+    ids = F.transform(players_col, lambda p: p["id"])
     distinct_ids = F.array_distinct(ids)
     merged = F.when(
-        F.size("players") != F.size(distinct_ids),
+        F.size(players_col) != F.size(distinct_ids),
         F.transform(distinct_ids, lambda pid: F.struct(
             pid.alias("id"),
-            F.flatten(F.transform(F.filter("players", lambda p: p["id"].eqNullSafe(pid)),
+            F.flatten(F.transform(F.filter(players_col, lambda p: p["id"].eqNullSafe(pid)),
                                   lambda p: F.coalesce(p["decklist"], F.array().cast(
                                       "array<struct<type:string,url:string,name:string,count:int>>"))))
             .alias("decklist")))
-    ).otherwise(F.transform("players", lambda p: F.struct(p["id"].alias("id"), p["decklist"].alias("decklist"))))
-    players = current.select(F.col("id").alias("tournament_id"), F.explode(merged).alias("p"))
+    ).otherwise(players_col)
+    players = entries.select("tournament_id", F.explode(merged).alias("p"))
     counts = F.filter(F.transform("p.decklist", lambda l: l["count"]), lambda c: c.isNotNull())
     n_cards = F.when(F.size(counts) > 0,
                      F.aggregate(counts, F.lit(0).cast("long"), lambda acc, c: acc + c))
@@ -93,8 +96,9 @@ def tournament_seasons(deck_cards: DataFrame, catalog: DataFrame, set_order: Dat
     that set; both NULL when no line has a ranked set. The tournament date plays no part.
     """
     ranks = (catalog.select("card_url", "set_code")
-             .join(set_order.select("set_code", "set_rank"), "set_code"))
-    labelled = deck_cards.select("tournament_id", "card_url").join(ranks, "card_url", "left")
+             .join(F.broadcast(set_order.select("set_code", "set_rank")), "set_code"))
+    labelled = deck_cards.select("tournament_id", "card_url").join(
+        broadcast_checked(ranks), "card_url", "left")
     newest = F.max(F.when(F.col("set_rank").isNotNull(),
                           F.struct(F.col("set_rank"), F.col("set_code"))))
     return (labelled.groupBy("tournament_id").agg(newest.alias("_s"))

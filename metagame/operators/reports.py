@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metagame.functions import percent_label, round_half_even, volume_weight
+from metagame.operators.joins import broadcast_checked
 
 
 def complete_results(results: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def cards_in_scope(deck_cards: DataFrame, catalog: DataFrame, filtered: DataFram
     """
     scope = filtered.select(F.col("season").alias("set_code")).distinct()
     lines = deck_cards.select("tournament_id", "player_id", "card_url", "card_count").join(
-        catalog.select("card_url", "name", "set_code"), "card_url")
+        broadcast_checked(catalog.select("card_url", "name", "set_code")), "card_url")
     return (lines.join(scope, "set_code", "left_semi")
             .select("tournament_id", "player_id", "card_url", "card_count", "name", "set_code"))
 

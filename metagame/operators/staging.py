@@ -28,13 +28,24 @@ def stage_tournaments(docs: DataFrame) -> DataFrame:
             .where(F.col("started_at").isNotNull()))
 
 
+def current_entries(docs: DataFrame) -> DataFrame:
+    """Per current document: ``tournament_id`` and ``entries``, its players' ids and decklists.
+
+    Only the players' ``id`` and ``decklist`` fields are read, through field projections the
+    Parquet scan prunes to; every job built on this reads the same columns, so Spark reuses one
+    shuffle of the documents for all of them within a plan.
+    """
+    cur = current_documents(docs.select(*_DELIVERY_KEYS, "players"))
+    entries = F.arrays_zip(F.col("players.id").alias("id"), F.col("players.decklist").alias("decklist"))
+    return cur.select(F.col("id").alias("tournament_id"), entries.alias("entries"))
+
+
 def stage_deck_cards(docs: DataFrame) -> DataFrame:
     """One row per decklist line of every player of every current document (dates not checked).
 
     Lines are copied exactly and never merged; a player with an empty decklist gives no rows.
     """
-    cur = current_documents(docs.select(*_DELIVERY_KEYS, "players"))
-    players = cur.select(F.col("id").alias("tournament_id"), F.explode("players").alias("p"))
+    players = current_entries(docs).select("tournament_id", F.explode("entries").alias("p"))
     lines = players.select("tournament_id", F.col("p.id").alias("player_id"),
                            F.explode("p.decklist").alias("l"))
     return lines.select("tournament_id", "player_id",

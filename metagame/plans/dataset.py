@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from metagame.operators import catalog, decks, staging
-from metagame.operators.documents import current_documents
 from metagame.sources import tables
 
 
@@ -55,7 +54,9 @@ class Dataset:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog.card_catalog(self.docs, self.card_pages)
+        # One row per printed Pokémon card: checkpointed once, so the size check before
+        # broadcasting it and every join against it read the stored rows.
+        return catalog.card_catalog(self.docs, self.card_pages).checkpoint()
 
     @cached_property
     def seasons(self) -> DataFrame:
@@ -63,8 +64,7 @@ class Dataset:
 
     @cached_property
     def player_decks(self) -> DataFrame:
-        current = current_documents(self.docs.select("id", "source_file", "received_at", "players"))
-        return decks.player_decks_from_documents(current)
+        return decks.player_decks_from_documents(staging.current_entries(self.docs))
 
     @cached_property
     def player_records(self) -> DataFrame:
