@@ -131,10 +131,11 @@ def card_urls_to_fetch(docs: DataFrame, pages: DataFrame) -> DataFrame:
             .join(fetched, "card_url", "left_anti"))
 
 
-def unknown_card_urls(deck_cards: DataFrame, catalog: DataFrame) -> DataFrame:
+def unknown_card_urls(deck_cards: DataFrame, catalog: DataFrame,
+                      small_catalog: bool | None = None) -> DataFrame:
     """Pokémon lines of the staged deck cards whose URL has no catalog row, per URL."""
     lines = deck_cards.where(is_pokemon(F.col("card_type")))
-    return (lines.join(broadcast_checked(catalog.select("card_url")), "card_url", "left_anti")
+    return (lines.join(broadcast_checked(catalog.select("card_url"), small_catalog), "card_url", "left_anti")
             .groupBy("card_url")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.countDistinct("tournament_id").alias("n_tournaments")))

@@ -89,16 +89,19 @@ def player_records(matches: DataFrame) -> DataFrame:
                  F.count_if("draw").alias("n_draws")))
 
 
-def tournament_seasons(deck_cards: DataFrame, catalog: DataFrame, set_order: DataFrame) -> DataFrame:
+def tournament_seasons(deck_cards: DataFrame, catalog: DataFrame, set_order: DataFrame,
+                       small_catalog: bool | None = None) -> DataFrame:
     """Per tournament with a deck line: the newest ranked set among its catalogued cards.
 
     ``season_rank`` is the highest ``set_rank`` of the catalog sets of its lines and ``season``
     that set; both NULL when no line has a ranked set. The tournament date plays no part.
+    ``small_catalog`` says whether the catalog is known to be small enough to broadcast (None:
+    count it).
     """
     ranks = (catalog.select("card_url", "set_code")
              .join(F.broadcast(set_order.select("set_code", "set_rank")), "set_code"))
     labelled = deck_cards.select("tournament_id", "card_url").join(
-        broadcast_checked(ranks), "card_url", "left")
+        broadcast_checked(ranks, small_catalog), "card_url", "left")
     newest = F.max(F.when(F.col("set_rank").isNotNull(),
                           F.struct(F.col("set_rank"), F.col("set_code"))))
     return (labelled.groupBy("tournament_id").agg(newest.alias("_s"))

@@ -117,14 +117,15 @@ def approx_kpis(results: DataFrame, catalog: DataFrame, deck_cards: DataFrame,
     return decks.crossJoin(cards).crossJoin(tours)
 
 
-def cards_in_scope(deck_cards: DataFrame, catalog: DataFrame, filtered: DataFrame) -> DataFrame:
+def cards_in_scope(deck_cards: DataFrame, catalog: DataFrame, filtered: DataFrame,
+                   small_catalog: bool | None = None) -> DataFrame:
     """Deck lines with their catalog name and set, for sets that are seasons of ``filtered``.
 
     A line is kept when its card's own set is a surviving season, whatever its tournament's season.
     """
     scope = filtered.select(F.col("season").alias("set_code")).distinct()
     lines = deck_cards.select("tournament_id", "player_id", "card_url", "card_count").join(
-        broadcast_checked(catalog.select("card_url", "name", "set_code")), "card_url")
+        broadcast_checked(catalog.select("card_url", "name", "set_code"), small_catalog), "card_url")
     return (lines.join(scope, "set_code", "left_semi")
             .select("tournament_id", "player_id", "card_url", "card_count", "name", "set_code"))
 

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from metagame.operators import catalog, decks, staging
+from metagame.operators.joins import bounded_by
 from metagame.sources import tables
 
 
@@ -54,13 +55,16 @@ class Dataset:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        # One row per printed Pokémon card: checkpointed once, so the size check before
-        # broadcasting it and every join against it read the stored rows.
-        return catalog.card_catalog(self.docs, self.card_pages).checkpoint()
+        return catalog.card_catalog(self.docs, self.card_pages)
+
+    @cached_property
+    def small_catalog(self) -> bool:
+        """Whether the catalog may be broadcast: it has at most one row per fetched card page."""
+        return bounded_by(self.card_pages)
 
     @cached_property
     def seasons(self) -> DataFrame:
-        return decks.tournament_seasons(self.deck_cards, self.catalog, self.card_sets)
+        return decks.tournament_seasons(self.deck_cards, self.catalog, self.card_sets, self.small_catalog)
 
     @cached_property
     def player_decks(self) -> DataFrame:

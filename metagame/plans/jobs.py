@@ -108,7 +108,7 @@ def attendance_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_card_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pokémon card URLs in decks that the catalog lacks."""
     ds = Dataset(spark, base_dir)
-    return cat.unknown_card_urls(ds.deck_cards, ds.catalog)
+    return cat.unknown_card_urls(ds.deck_cards, ds.catalog, ds.small_catalog)
 
 
 def card_urls_to_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def cards_in_scope(spark: SparkSession, base_dir: str, seasons: Sequence[str] |
     """Catalogued deck lines whose set is a surviving season."""
     ds = Dataset(spark, base_dir)
     filtered = reports.filtered_deck_results(ds.deck_results, seasons, min_matches)
-    return reports.cards_in_scope(ds.deck_cards, ds.catalog, filtered)
+    return reports.cards_in_scope(ds.deck_cards, ds.catalog, filtered, ds.small_catalog)
 
 
 def card_copies(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
