@@ -438,6 +438,16 @@ def player_elo_ratings(spark: SparkSession, base_dir: str, max_matches: int = 1_
     return ratings.elo_ratings(ds.matches, ds.tournaments, max_matches)
 
 
+def player_rating_history(spark: SparkSession, base_dir: str, max_matches: int = 1_000_000) -> DataFrame:
+    """Each player's Elo rating and match count after every tournament they played.
+
+    Output: ``player_id, tournament_id, started_at, rating, n_matches``; the last row of a player
+    equals their ``player_elo_ratings`` row.
+    """
+    ds = Dataset(spark, base_dir)
+    return ratings.elo_rating_history(ds.matches, ds.tournaments, max_matches)
+
+
 def deck_matchup_strength(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
     """Bradley-Terry strength of every deck with ``min_matches`` head-to-head matches.
 

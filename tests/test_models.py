@@ -192,3 +192,26 @@ def test_archetype_shares_sum_to_one_per_season(spark, small_dataset):
                 .agg(F.sum("n_players").alias("n")).collect()}
     assert dict(players) == expected
     assert all(abs(t - 1.0) < 1e-9 for t in totals.values())
+
+
+def test_rating_history_ends_at_final_ratings(spark, small_dataset):
+    ds = Dataset(spark, small_dataset)
+    games = (ds.matches.join(ds.tournaments.select("tournament_id", "started_at"), "tournament_id")
+             .orderBy("started_at", "tournament_id", "match_seq").collect())
+    rating, count, after = collections.defaultdict(lambda: 1500.0), collections.Counter(), {}
+    for g in games:
+        count[g.player1] += 1
+        count[g.player2] += 1
+        if g.player1 != g.player2:
+            s = 0.5 if g.winner is None else (1.0 if g.winner == g.player1 else 0.0)
+            ra, rb = rating[g.player1], rating[g.player2]
+            ea = 1 / (1 + 10 ** ((rb - ra) / 400))
+            rating[g.player1] = ra + 32 * (s - ea)
+            rating[g.player2] = rb + 32 * ((1 - s) - (1 - ea))
+        for p in (g.player1, g.player2):
+            after[(p, g.tournament_id)] = (rating[p], count[p])
+    got = {(r.player_id, r.tournament_id): (r.rating, r.n_matches)
+           for r in jobs.player_rating_history(spark, small_dataset, max_matches=700).collect()}
+    assert set(got) == set(after)
+    for key, (r, n) in got.items():
+        assert n == after[key][1] and math.isclose(r, after[key][0], abs_tol=1e-9), key
