@@ -89,7 +89,8 @@ def duplicate_delivery_report(docs: DataFrame) -> DataFrame:
 def late_document_report(docs: DataFrame, days: int = 7) -> DataFrame:
     """Deliveries that arrived more than ``days`` days after their tournament started."""
     started = parse_start_time("date")
-    delay_hours = (F.col("received_at").cast("double") - F.col("started_at").cast("double")) / 3600.0
+    # Whole microseconds first, so the difference is exact before the one division.
+    delay_hours = (F.unix_micros("received_at") - F.unix_micros("started_at")) / F.lit(3600000000.0)
     rows = (docs.select("source_file", F.col("id").alias("tournament_id"),
                         started.alias("started_at"), "received_at")
             .where(F.col("started_at").isNotNull())

@@ -1,5 +1,5 @@
 SELECT source_file, tournament_id, started_at, received_at,
-       epoch(received_at) / 3600.0 - epoch(started_at) / 3600.0 AS delay_hours
+       (epoch_us(received_at) - epoch_us(started_at)) / 3600000000.0 AS delay_hours
 FROM (
   SELECT DISTINCT source_file, id AS tournament_id,
          try_strptime(date, '%Y-%m-%dT%H:%M:%S.000Z') AT TIME ZONE 'UTC' AS started_at, received_at
