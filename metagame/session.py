@@ -76,11 +76,11 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers (pandas UDFs reference its modules).
+    """Make this package importable by local Python workers (pandas UDFs reference its modules).
 
-    Packs the installed package folder into a zip once per application and adds it with
-    ``addPyFile``; on a cluster where the package is already installed on the workers this only
-    adds a small archive.
+    In local mode the package folder is packed into a zip once per application and added with
+    ``addPyFile``. On a cluster the package is expected on the executors already (installed, or
+    submitted with ``--py-files``), and nothing is written.
     """
     import io
     import os
@@ -88,7 +88,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_metagame_shipped", False):
+    if getattr(sc, "_metagame_shipped", False) or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buffer = io.BytesIO()
