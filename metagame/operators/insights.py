@@ -35,6 +35,18 @@ def deck_card_names(deck_cards: DataFrame) -> DataFrame:
             .select("tournament_id", "player_id", "card_name").distinct())
 
 
+def deck_name_sets(decks: DataFrame, deck_cards: DataFrame) -> DataFrame:
+    """Per distinct deck string: its distinct card names, sorted (one row per deck).
+
+    Equal deck strings list the same lines, so any player's lines give the deck's names.
+    """
+    names = (deck_card_names(deck_cards).groupBy("tournament_id", "player_id")
+             .agg(F.array_sort(F.collect_list("card_name")).alias("names")))
+    return (decks.select("tournament_id", "player_id", "deck")
+            .join(names, ["tournament_id", "player_id"])
+            .groupBy("deck").agg(F.first("names").alias("names")))
+
+
 def deck_outcomes(decks: DataFrame, records: DataFrame) -> DataFrame:
     """Player decks with the player's matches and wins; a player without a record has 0."""
     return (decks.select("tournament_id", "player_id", "deck")
@@ -184,14 +196,22 @@ def deck_popularity_share(decks: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def _season_card_stats(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
                        seasons: DataFrame) -> DataFrame:
-    """Per season and card name: decks containing it, their matches and wins, and season decks."""
+    """Per season and card name: decks containing it, their matches and wins, and season decks.
+
+    Player decks are first summed per season and deck string, then each distinct deck's names
+    carry those totals, so the card-level rows grow with distinct decks, not with entries.
+    """
     outcomes = _labelled(deck_outcomes(decks, records), seasons)
     season_decks = outcomes.groupBy("season").agg(F.count(F.lit(1)).alias("_season_decks"))
-    with_card = outcomes.join(deck_card_names(deck_cards), ["tournament_id", "player_id"])
+    per_deck = (outcomes.groupBy("season", "season_rank", "deck")
+                .agg(F.count(F.lit(1)).alias("k"), F.sum("n_matches").alias("m"),
+                     F.sum("n_wins").alias("w")))
+    with_card = (per_deck.join(deck_name_sets(decks, deck_cards), "deck")
+                 .select("season", "season_rank", F.explode("names").alias("card_name"), "k", "m", "w"))
     per = (with_card.groupBy("season", "season_rank", "card_name")
-           .agg(F.count(F.lit(1)).alias("n_decks"),
-                F.sum("n_matches").cast("long").alias("n_matches"),
-                F.sum("n_wins").cast("long").alias("n_wins")))
+           .agg(F.sum("k").alias("n_decks"),
+                F.sum("m").cast("long").alias("n_matches"),
+                F.sum("w").cast("long").alias("n_wins")))
     return per.join(season_decks, "season").withColumn(
         "usage", F.col("n_decks") / F.col("_season_decks"))
 
@@ -231,29 +251,32 @@ def card_synergy(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
                  min_support: int = 20) -> DataFrame:
     """Card pairs played in the same deck: support, lift and the joint win rate.
 
-    Pairs come from each deck's sorted distinct names (a 20-card deck has at most 190 pairs), so
-    the work is linear in the number of decks; pair counts use partial aggregation.
+    Player decks are first reduced to distinct decks with their player, match and win totals (a
+    few decks account for most entries), so pairs are generated once per distinct deck from its
+    sorted distinct names (a 20-card deck has at most 190 pairs) and summed with those weights.
     """
     names = (deck_card_names(deck_cards).groupBy("tournament_id", "player_id")
              .agg(F.array_sort(F.collect_list("card_name")).alias("names")))
     all_decks = deck_outcomes(decks, records)
-    outcomes = all_decks.join(names, ["tournament_id", "player_id"])
+    per_deck = (all_decks.join(names, ["tournament_id", "player_id"])
+                .groupBy("deck")
+                .agg(F.first("names").alias("names"), F.count(F.lit(1)).alias("k"),
+                     F.sum("n_matches").alias("m"), F.sum("n_wins").alias("w")))
     n = F.size("names")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), F.greatest(n - 2, F.lit(-1))),
         lambda i: F.transform(F.slice("names", i + 2, F.greatest(n - i - 1, F.lit(1))),
                               lambda b: F.struct(F.get("names", i).alias("card_a"),
                                                  b.alias("card_b")))))
-    pair_rows = (outcomes.where(n >= 2)
-                 .select(F.explode(pairs).alias("pair"), "n_matches", "n_wins"))
+    pair_rows = per_deck.where(n >= 2).select(F.explode(pairs).alias("pair"), "k", "m", "w")
     support = (pair_rows.groupBy(F.col("pair.card_a").alias("card_a"),
                                  F.col("pair.card_b").alias("card_b"))
-               .agg(F.count(F.lit(1)).alias("support"),
-                    F.sum("n_matches").cast("long").alias("n_matches"),
-                    F.sum("n_wins").cast("long").alias("n_wins"))
+               .agg(F.sum("k").alias("support"),
+                    F.sum("m").cast("long").alias("n_matches"),
+                    F.sum("w").cast("long").alias("n_wins"))
                .where(F.col("support") >= min_support))
-    singles = (outcomes.select(F.explode("names").alias("card_name"))
-               .groupBy("card_name").agg(F.count(F.lit(1)).alias("n_decks")))
+    singles = (per_deck.select(F.explode("names").alias("card_name"), "k")
+               .groupBy("card_name").agg(F.sum("k").alias("n_decks")))
     total = all_decks.agg(F.count(F.lit(1)).alias("_n"))
     a = singles.select(F.col("card_name").alias("card_a"), F.col("n_decks").alias("_na"))
     b = singles.select(F.col("card_name").alias("card_b"), F.col("n_decks").alias("_nb"))
@@ -302,8 +325,18 @@ def card_counter_picks(matches: DataFrame, decks: DataFrame, deck_cards: DataFra
                        seasons: DataFrame, min_matches: int = 20) -> DataFrame:
     """Per season, the record of decks containing each card against each opposing deck."""
     sides = _decked_sides(matches, decks, seasons)
-    with_card = sides.join(deck_card_names(deck_cards), ["tournament_id", "player_id"])
-    return _matchup_totals(with_card, ["season", "card_name", "opponent"], min_matches)
+    # Sides are summed per (season, pick, opponent) first; each pick deck's names then carry the
+    # totals, so card-level rows grow with distinct matchups rather than with matches.
+    per_pair = (sides.groupBy("season", "pick", "opponent")
+                .agg(F.count(F.lit(1)).alias("k"), F.count_if("won").alias("kw"),
+                     F.count_if("draw").alias("kd")))
+    names = deck_name_sets(decks, deck_cards).withColumnRenamed("deck", "pick")
+    with_card = per_pair.join(names, "pick").select(
+        "season", F.explode("names").alias("card_name"), "opponent", "k", "kw", "kd")
+    return (with_card.groupBy("season", "card_name", "opponent")
+            .agg(F.sum("k").alias("n_matches"), F.sum("kw").alias("n_wins"), F.sum("kd").alias("n_draws"))
+            .where(F.col("n_matches") >= min_matches)
+            .withColumn("win_rate", F.col("n_wins") / F.col("n_matches")))
 
 
 def match_sides_with_seasons(matches: DataFrame, seasons: DataFrame) -> DataFrame:
