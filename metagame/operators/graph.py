@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
+    # Both directions of every edge; repeats are harmless (minimums ignore them and each star
+    # step ends with a distinct), so no shuffle is spent removing them here.
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
