@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metagame.operators import catalog, decks, staging
 from metagame.operators.joins import bounded_by
+from metagame.session import prepare
 from metagame.sources import tables
 
 
@@ -20,6 +21,7 @@ class Dataset:
     """Raw and staged tables of the dataset folder ``base_dir``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        prepare(spark)
         self.spark = spark
         self.base_dir = base_dir
 

@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -75,6 +76,25 @@ def warehouse_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/warehouse"
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make any session fit for this package's jobs: settings, the package on the workers, a checkpoint folder.
+
+    Checkpoints go where spark.checkpoint.dir says. A local session without that setting gets a new
+    temporary folder; on a cluster, where no machine's own folder will do, this fails.
+    """
+    import tempfile
+
+    apply_defaults(spark)
+    ship_package(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_dir(spark)
+    elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="metagame-checkpoints-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by local Python workers (pandas UDFs reference its modules).
 
