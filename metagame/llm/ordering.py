@@ -29,7 +29,7 @@ def running_total(rows: DataFrame, group: str, bucket: Column, order: list[Colum
     ahead = sums.select(
         group, "_bucket",
         F.coalesce(F.sum("_sum").over(by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_ahead"),
-        F.sum("_sum").over(by_group).alias(total))
+        F.sum("_sum").over(by_group).alias(total)).repartition(group, "_bucket")  # else the join could deal rows by group alone
     inside = Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (keyed.join(ahead, [group, "_bucket"])
             .withColumn(before, F.col("_ahead") + F.coalesce(F.sum("_amount").over(inside), F.lit(0)))
