@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 4_096
+BUCKET_ROWS = 1_024
 """Rows that one bucket, the unit that a single task sorts, holds on average."""
 
 
