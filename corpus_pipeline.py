@@ -41,7 +41,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them: none, once or up to three times."""
     prepare(spark)
-    rows = docs.select("doc_id", mixture.word_count("text").alias("size"), "source", F.array("source").alias("sources"))
+    rows = docs.select("doc_id", mixture.word_count("text").alias("size"), "source", F.array("source").alias("sources")).checkpoint()
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     taken = mixture.mix(rows, mixture.weighted_targets(sizes)).where("times_taken > 0").select("doc_id", "times_taken")
     return (docs.join(by_id(taken), "doc_id")

@@ -76,7 +76,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mixture takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
-    rows = _table(spark, folder, "documents").select("doc_id", "source", mixture.word_count("text").alias("size"))
+    rows = _table(spark, folder, "documents").select("doc_id", "source", mixture.word_count("text").alias("size")).checkpoint()  # reads the texts once
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = mixture.weighted_targets(sizes)
     of_source = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "_source string, source_size long, target double")
