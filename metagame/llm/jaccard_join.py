@@ -10,7 +10,8 @@ fragments. Three things keep that small, and none of them loses a link:
   too few shingles with all others together to be like any of them, and drop out.
 * Two like sets share a class within the first quarter of both, taken from the rarest on. Within such a
   list each set is first compared with one other. Most of a large group of near copies is then one
-  component, and only pairs that lie in different components are left to compare.
+  component, and only pairs that lie in different components are left to compare: pair by pair in short
+  lists, block by block in long ones, where a block's overlaps are one product of two matrices.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ FRAGMENT = 1_500_000
 """Shingles of a fragment, on average: what a task holds at once."""
 COMMON = 200
 """A shingle is common if more than one in COMMON documents has it. There are at most COMMON times as many as a set has on average."""
+LONG = 64
+"""Sets of a list from which on they are compared in blocks; pairs of shorter lists grow with the lists' total length."""
+BLOCK, COLUMNS = 256, 8_192
+"""Sets of a block, and classes of a matrix: partial overlaps over so many classes are added up."""
 
 
 def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +136,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum(np.concatenate([[0], chosen])).astype(np.int64)[np.append(starts, len(weight))]
         ordered = [np.argsort(kind[a : a + s]) + a for a, s in zip(starts, sizes)]
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), batch.column(1), pa.array([kind[o].tobytes() for o in ordered], pa.binary()), pa.array([weight[o].tobytes() for o in ordered], pa.binary()),
+            batch.column(0), batch.column(1), pa.array([kind[o].tobytes() for o in ordered], pa.binary()), pa.array([weight[o].astype(np.int32).tobytes() for o in ordered], pa.binary()),
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kind[chosen]))], names=["set_id", "n", "classes", "weights", "prefix"])
 
 
@@ -143,7 +148,7 @@ def _linked(n: pa.Array, classes: pa.Array, weights: pa.Array, other_n: pa.Array
         if len(x) > len(y):
             x, y, w = y, x, v
         at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-        out.append(bool(7 * int(np.frombuffer(w, np.int64)[y[at] == x].sum()) >= 3 * (a + m)))
+        out.append(bool(7 * int(np.frombuffer(w, np.int32)[y[at] == x].sum()) >= 3 * (a + m)))
     return pa.array(out, pa.bool_())
 
 
@@ -160,6 +165,53 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.where((F.col("set_id") != F.col("other")) & close).select(F.least("set_id", "other").alias("u"), F.greatest("set_id", "other").alias("v")).distinct()
 
 
+def _compared(table: pa.Table) -> pa.Table:
+    """The links between two blocks of sets: those apart from the family's main component, and any others."""
+    sides = []
+    for left in (True, False):
+        own = table.filter(pc.equal(table["left"], left))
+        classes = [np.frombuffer(x, np.int64) for x in own["classes"].to_pylist()]
+        sides.append((own["set_id"].to_numpy(), own["component"].to_numpy(), own["n"].to_numpy(), np.repeat(np.arange(len(classes)), [len(c) for c in classes]),
+                      np.concatenate(classes or [np.zeros(0, np.int64)]), np.frombuffer(b"".join(own["weights"].to_pylist()), np.int32)))
+    (ids, parts, n, row, kind, weight), (other_ids, other_parts, other_n, other_row, other_kind, _) = sides
+    both = np.intersect1d(kind, other_kind)
+    overlap = np.zeros((len(ids), len(other_ids)), np.float64)
+    for start in range(0, len(both), COLUMNS):
+        own = both[start : start + COLUMNS]
+        matrices = []
+        for r, k, value, height in ((row, kind, weight, len(ids)), (other_row, other_kind, 1, len(other_ids))):
+            at = np.minimum(np.searchsorted(own, k), len(own) - 1)
+            hit = own[at] == k
+            matrices.append(np.zeros((height, len(own)), np.float32))
+            matrices[-1][r[hit], at[hit]] = value[hit] if r is row else value
+        overlap += matrices[0] @ matrices[1].T
+    u, v = np.nonzero((7 * overlap >= 3 * (n[:, None] + other_n[None, :])) & (parts[:, None] != other_parts[None, :]))
+    pairs = np.unique(np.stack([np.minimum(parts[u], other_parts[v]), np.maximum(parts[u], other_parts[v])], 1), axis=0)  # one link joins two components
+    return pa.table({"u": pa.array(pairs[:, 0]), "v": pa.array(pairs[:, 1])})
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (u, v) between components for members (class, set_id, component) of long lists.
+
+    Lists that have sets in common form a family. Each block of a family's sets outside its main component
+    meets each block of all its sets once.
+    """
+    hub = members.groupBy("class").agg(F.min("set_id").alias("v"))
+    families = connected_components(members.join(hub, "class").select(F.col("set_id").alias("u"), "v").distinct())
+    placed = members.select("set_id", "component").distinct().join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+    sizes = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
+    plan = (sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("largest"))
+            .select("family", "main", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"), F.ceil((F.col("all") - F.col("largest")) / BLOCK).cast("int").alias("apart"))
+            .where("apart > 0"))
+    placed = placed.join(plan, "family").join(sets.select("set_id", "n", "classes", "weights"), "set_id")
+    own = lambda count: F.pmod(F.xxhash64("set_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["family", "i", "j", "left", "set_id", "component", "n", "classes", "weights"]
+    left = placed.where("component != main").withColumn("left", F.lit(True)).withColumn("i", own("apart")).withColumn("j", every("blocks"))
+    right = placed.withColumn("left", F.lit(False)).withColumn("j", own("blocks")).withColumn("i", every("apart"))
+    return left.select(columns).union(right.select(columns)).groupBy("family", "i", "j").applyInArrow(_compared, "u long, v long")
+
+
 def similar_groups(documents: DataFrame, words: int = 5) -> DataFrame:
     """Group documents(doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
@@ -189,12 +241,15 @@ def similar_groups(documents: DataFrame, words: int = 5) -> DataFrame:
     parts = connected_components(links).select(F.col("node").alias("set_id"), "component")
 
     placed = lists.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    main = (placed.groupBy("class", "component").agg(F.count("*").alias("_n")).groupBy("class")
-            .agg(F.max_by("component", F.struct("_n", "component")).alias("main"), F.count("*").alias("_parts")).where("_parts > 1").drop("_parts"))
-    apart = placed.join(main, "class")
-    others = apart.where("component != main").select("class", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    late = _links(_pairs(apart.join(others, "class").where("component != other_component")), sets).checkpoint()
-    groups = connected_components(links.union(late)).select(F.col("node").alias("set_id"), "component")
+    mixed = (placed.groupBy("class", "component").agg(F.count("*").alias("_n")).groupBy("class")
+             .agg(F.max_by("component", F.struct("_n", "component")).alias("main"), F.count("*").alias("_parts"), F.sum("_n").alias("_length"))
+             .where("_parts > 1").drop("_parts"))
+    apart = placed.join(mixed, "class").checkpoint()
+    short = apart.where(F.col("_length") < LONG)
+    others = short.where("component != main").select("class", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    late = _links(_pairs(short.join(others, "class").where("component != other_component")), sets)
+    blocks = _links_in_blocks(apart.where(F.col("_length") >= LONG).select("class", "set_id", "component"), sets)
+    groups = connected_components(links.union(late).union(blocks)).select(F.col("node").alias("set_id"), "component")
 
     placed = of_set.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
