@@ -16,52 +16,36 @@ pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    # Both directions of every edge; repeats are harmless (minimums ignore them and each star
-    # step ends with a distinct), so no shuffle is spent removing them here.
-    e = edges.select("u", "v").where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that an edge ``(u, v)`` of longs joins to another one.
 
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(m, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    lower = both.where(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` for every node of the undirected edge list ``(u, v)`` of longs.
-
-    The component id is the smallest node of the component. Nodes without edges are not listed.
+    The component id is the smallest node of the component.
     """
-    nodes = (edges.select(F.col("u").alias("node"))
-             .unionByName(edges.select(F.col("v").alias("node"))).distinct())
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        # Converged when the edges form stars: every edge points at a node that points nowhere.
-        roots_pointing = current.select(F.col("v").alias("u")).distinct().join(current, "u", "left_semi")
-        if roots_pointing.isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return (nodes.join(labels, "node", "left")
-            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
+    current = (edges.where(F.col("u") != F.col("v"))
+               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint())
+    changed = not current.isEmpty()
+    lowest = F.min("v").over(Window.partitionBy("u"))
+    while changed:
+        # Every edge leads to a smaller node. Large star: an edge goes on to where its end leads.
+        parents = current.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("parent"))
+        jumped = current.join(parents, "v", "left").select(
+            "u", F.coalesce("parent", "v").alias("v"), F.col("parent").isNotNull().alias("changed"))
+        # Small star: a node's ends lead to the smallest of them.
+        ends = F.explode(F.array("u", "v"))
+        current = (jumped.withColumn("lowest", lowest)
+                   .select(ends.alias("u"), F.col("lowest").alias("v"),
+                           (F.col("changed") | (F.col("v") != F.col("lowest"))).alias("changed"))
+                   .where(F.col("u") != F.col("v"))
+                   .groupBy("u", "v").agg(F.max("changed").alias("changed")).checkpoint())
+        # Without a change the edges are stars: each leads to a node that leads nowhere.
+        changed = not current.where("changed").isEmpty()
+    roots = current.select("v").distinct()
+    return (current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(roots.select(F.col("v").alias("node"), F.col("v").alias("component"))))
 
 
 def deck_items(deck_cards: DataFrame) -> DataFrame:
