@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 """Text bytes handled at once, so that a task's memory stays the same whatever the texts' lengths; one longer text is taken alone."""
 
 

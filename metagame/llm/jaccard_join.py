@@ -28,7 +28,7 @@ from metagame.llm.batches import pieces
 from metagame.llm.hashing import SPACED, Words, grams, mix
 from metagame.operators.graph import connected_components
 
-FRAGMENT = 1_500_000
+FRAGMENT = 1_000_000
 """Shingles of a fragment, on average: what a task holds at once."""
 COMMON = 200
 """A shingle is common if more than one in COMMON documents has it. There are at most COMMON times as many as a set has on average."""
@@ -97,12 +97,11 @@ def _fragments(documents: DataFrame, words: int, count: int, common: np.ndarray,
     def classes(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         ids, counts, shingles = join("sets", np.int64), join("counts", np.int32), join("shingles", np.uint64)
-        if table["fragment"][0].as_py() < 0:
-            seen = often[np.searchsorted(common, shingles)]
-            return _entries(np.repeat(ids, counts), shingles, np.ones(len(shingles), np.int64), seen)
         first = np.zeros(len(ids), bool)  # equal sets of other batches bring nothing new
         first[np.unique(ids, return_index=True)[1]] = True
         shingles, owners = shingles[np.repeat(first, counts)], np.repeat(ids[first], counts[first])
+        if table["fragment"][0].as_py() < 0:
+            return _entries(owners, shingles, np.ones(len(shingles), np.int64), often[np.searchsorted(common, shingles)])
         order = np.argsort(shingles, kind="stable")
         shingles, owners = shingles[order], owners[order]
         starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))

@@ -8,7 +8,7 @@ each posting list back by the word's place in the phrase, and intersects the lis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -25,22 +25,23 @@ INDEX = "doc_ids array<long>, starts array<long>, terms binary, firsts binary, p
 """Rows of an index: documents, the position of each one's first word (and the end), distinct words (hashed, sorted), each one's first posting, postings."""
 
 
-def build_index(documents: DataFrame) -> DataFrame:
-    """Index all words of documents(doc_id, text). Write the result to search it more than once. Null texts have no words."""
+def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows of batches of doc_id and text."""
+    for batch in batches:
+        for a, b in pieces(batch.column(1)):
+            words = Words(batch.column(1)[a:b], ALPHANUMERIC)
+            positions = np.argsort(words.hashes, kind="stable")
+            ordered = words.hashes[positions]
+            firsts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([batch.column(0)[a:b].to_pylist()], pa.list_(pa.int64())), pa.array([words.offsets], pa.list_(pa.int64())),
+                *(pa.array([x.tobytes()], pa.binary()) for x in (ordered[firsts], firsts.astype(np.int64), positions.astype(np.int64)))],
+                names=["doc_ids", "starts", "terms", "firsts", "positions"])
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in pieces(batch.column(1)):
-                words = Words(batch.column(1)[a:b], ALPHANUMERIC)
-                positions = np.argsort(words.hashes, kind="stable").astype(np.int32 if len(words.hashes) < 2**31 else np.int64)
-                ordered = words.hashes[positions]
-                firsts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([batch.column(0)[a:b].to_pylist()], pa.list_(pa.int64())), pa.array([words.offsets], pa.list_(pa.int64())),
-                    *(pa.array([x.tobytes()], pa.binary()) for x in (ordered[firsts], firsts.astype(np.int64), positions.astype(np.int64)))],
-                    names=["doc_ids", "starts", "terms", "firsts", "positions"])
 
-    return documents.select("doc_id", "text").mapInArrow(index, INDEX)
+def build_index(documents: DataFrame) -> DataFrame:
+    """Index all words of documents(doc_id, text). Write the result to search it more than once. Null texts have no words."""
+    return documents.select("doc_id", "text").mapInArrow(_indexed, INDEX)
 
 
 @dataclass(frozen=True)
@@ -103,14 +104,11 @@ class Postings:
         return rows[which], starts, shift
 
 
-def search(index: DataFrame, items: list[tuple[str, str | None]], length: int = 10, slack: int = 0) -> DataFrame:
-    """Search all documents of an index for the phrases of a block of test items; each document gives one row.
+FOUND = "doc_id long, n_words long, n_hit long, hit_spans array<array<long>>, items array<string>, near_items array<string>"
 
-    Returns doc_id, n_words, n_hit (words inside exact matches), hit_spans (array of first and last word
-    of each stretch of them), items (ids of the items matched exactly, sorted) and near_items (ids that
-    match with words up to `slack` places away, but not exactly). Phrases don't reach across documents.
-    """
-    phrases = Phrases.of(items, length)
+
+def _finder(phrases: Phrases, slack: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that searches index rows and gives a row for each of their documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +140,17 @@ def search(index: DataFrame, items: list[tuple[str, str | None]], length: int =
                     pa.array([sorted(near.get(d, set()) - exact.get(d, set())) for d in range(len(ids))], pa.list_(pa.string()))],
                     names=["doc_id", "n_words", "n_hit", "hit_spans", "items", "near_items"])
 
-    return index.mapInArrow(find, "doc_id long, n_words long, n_hit long, hit_spans array<array<long>>, items array<string>, near_items array<string>")
+    return find
+
+
+def search(index: DataFrame, items: list[tuple[str, str | None]], length: int = 10, slack: int = 0) -> DataFrame:
+    """Search all documents of an index for the phrases of a block of test items; each document gives one row.
+
+    Returns doc_id, n_words, n_hit (words inside exact matches), hit_spans (array of first and last word
+    of each stretch of them), items (ids of the items matched exactly, sorted) and near_items (ids that
+    match with words up to `slack` places away, but not exactly). Phrases don't reach across documents.
+    """
+    return index.mapInArrow(_finder(Phrases.of(items, length), slack), FOUND)
 
 
 def search_all(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 0, block: int = 20_000) -> DataFrame:
@@ -153,10 +161,10 @@ def search_all(documents: DataFrame, items: DataFrame, length: int = 10, slack:
     """
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").toLocalIterator()
     blocks = list(iter(lambda: [(r["item_id"], r["text"]) for r in islice(rows, block)], [])) or [[]]
-    index = build_index(documents)
-    if len(blocks) == 1:
-        return search(index, blocks[0], length, slack)
-    index = index.checkpoint()
+    if len(blocks) == 1:  # the index is searched as it is made
+        find = _finder(Phrases.of(blocks[0], length), slack)
+        return documents.select("doc_id", "text").mapInArrow(lambda batches: find(_indexed(batches)), FOUND)
+    index = build_index(documents).checkpoint()
     found = reduce(DataFrame.unionByName, (search(index, own, length, slack) for own in blocks))
     # words inside any stretch: go through the stretches by first word and count what reaches beyond the last one
     counted = F.aggregate(
