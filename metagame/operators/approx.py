@@ -9,6 +9,7 @@ keys, and no task ever holds more than ``k`` counters per partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -48,13 +49,14 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, k: int = 2000) -> DataFr
             .where(F.col("weight") > 0))
 
 
-def approx_top_cards(deck_cards: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_top_cards(deck_cards: DataFrame, share: float = 0.01) -> DataFrame:
     """Card URLs carrying more than ``share`` of all copies, with estimated copies.
 
-    With ``k`` counters the estimate is at most ``W / (k + 1)`` below the truth, so a card is kept
+    The summary keeps 20 counters for each card that can hold such a share. With these ``k`` counters the estimate is at most ``W / (k + 1)`` below the truth, so a card is kept
     when its estimate exceeds ``share * W`` minus half that bound: every card above the share is
     found, and none below ``share * W - W / (k + 1)`` is.
     """
+    k = math.ceil(20 / share)
     total = deck_cards.agg(F.sum("card_count").cast("double").alias("_w"))
     hh = heavy_hitters(deck_cards, "card_url", "card_count", k)
     slack = 1.0 / (k + 1)

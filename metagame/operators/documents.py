@@ -32,15 +32,14 @@ def current_documents(docs: DataFrame) -> DataFrame:
             .where(F.col("_pick") == 1).drop("_pick"))
 
 
-def first_valid_deliveries(docs: DataFrame) -> DataFrame:
-    """One row per tournament id: its earliest delivery whose date parses (lowest file on ties).
+def first_deliveries(docs: DataFrame) -> DataFrame:
+    """One row per tournament id: its earliest delivery (lowest file on ties).
 
     This is the document a stream processed in arrival order keeps: later versions never revise a
-    tournament, and a delivery with an unparsable date does not claim its id.
+    tournament.
     """
     w = Window.partitionBy("id").orderBy(F.col("received_at").asc(), F.col("source_file").asc())
-    return (docs.where(parse_start_time("date").isNotNull())
-            .withColumn("_pick", F.row_number().over(w))
+    return (docs.withColumn("_pick", F.row_number().over(w))
             .where(F.col("_pick") == 1).drop("_pick"))
 
 

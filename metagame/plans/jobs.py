@@ -18,7 +18,7 @@ from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
 from metagame.operators import approx, graph, insights, learning, pages, privacy, ratings, reports, staging
 from metagame.plans.dataset import Dataset
-from metagame.session import checkpoint_dir, warehouse_dir
+from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
 from metagame.sources.documents import read_documents, write_documents
 from metagame.sources.snapshots import latest_snapshot, new_id, write_snapshot
@@ -32,7 +32,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str,
     (``metagame.sources.snapshots``). Returns the snapshot as written.
     """
     path = write_snapshot(df, warehouse_dir(spark), name, list(partition_by) if partition_by else None)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -40,6 +40,11 @@ def _new_folder(spark: SparkSession, name: str) -> str:
     return warehouse_dir(spark).rstrip("/") + f"/{name}/snapshot={new_id()}"
 
 
+def _dataset_tag(base_dir: str) -> str:
+    """A name for a dataset folder, to keep what is stored for one apart from the others."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 # Staging and refresh jobs -------------------------------------------------------------------
 
 def stage_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,12 +309,13 @@ def card_counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20
 # Feed audits -------------------------------------------------------------------------------
 
 def latest_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the delivered documents into the current-document table and list its rows."""
+    """Merge the delivered documents into the dataset's current-document table and list its rows."""
     ds = Dataset(spark, base_dir)
+    name = f"current_documents/{_dataset_tag(base_dir)}"
     incoming = docs_ops.latest_documents(ds.docs)
-    current = latest_snapshot(spark, warehouse_dir(spark), "current_documents")
+    current = latest_snapshot(spark, warehouse_dir(spark), name)
     merged = incoming if current is None else docs_ops.merge_latest(current, incoming)
-    written = write_table(spark, merged, "current_documents")
+    written = write_table(spark, merged, name)
     return written.select("id", "source_file", "received_at", "n_matches")
 
 
@@ -348,10 +354,9 @@ def pseudonymize_players(spark: SparkSession, base_dir: str, salt: str = "metaga
 
 # Approximate answers -----------------------------------------------------------------------
 
-def approx_top_cards(spark: SparkSession, base_dir: str, share: float = 0.01,
-                     k: int = 2000) -> DataFrame:
+def approx_top_cards(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Card URLs above a share of all copies, found with a one-pass heavy-hitter summary."""
-    return approx.approx_top_cards(Dataset(spark, base_dir).deck_cards, share, k)
+    return approx.approx_top_cards(Dataset(spark, base_dir).deck_cards, share)
 
 
 def deck_win_rate_quantiles(spark: SparkSession, base_dir: str,
@@ -400,19 +405,20 @@ def site_crawl_collect(spark: SparkSession, base_dir: str, path: str | None = No
 
 def _stream_folders(spark: SparkSession, name: str, landing_dir: str) -> tuple[str, str]:
     """Output root and checkpoint of stream ``name`` over ``landing_dir`` (stable across runs)."""
-    tag = hashlib.sha1(landing_dir.encode("utf-8")).hexdigest()[:12]
-    base = checkpoint_dir(spark).rstrip("/") + f"/streams/{name}-{tag}"
+    base = storage_root(spark) + f"/streams/{name}-{_dataset_tag(landing_dir)}"
     return base + "/tables", base + "/checkpoint"
 
 
 def incremental_document_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage tournament headers from the documents read as a stream, each tournament once."""
+    prepare(spark)
     root, ckpt = _stream_folders(spark, "incremental_document_ingest", base_dir)
     return stream_jobs.incremental_document_ingest(spark, base_dir, root, ckpt)
 
 
 def daily_attendance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tournaments and entrants per day, maintained as documents arrive."""
+    prepare(spark)
     root, ckpt = _stream_folders(spark, "daily_attendance_stream", base_dir)
     return stream_jobs.daily_attendance_stream(spark, base_dir, root, ckpt)
 
@@ -448,21 +454,19 @@ def player_rating_history(spark: SparkSession, base_dir: str, max_matches: int =
     return ratings.elo_rating_history(ds.matches, ds.tournaments, max_matches)
 
 
-def deck_matchup_strength(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
-    """Bradley-Terry strength of every deck with ``min_matches`` head-to-head matches.
+def deck_matchup_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strength of every deck, from the head-to-head results of all decks and the cards they share.
 
     Output: ``deck, strength, n_matches, win_rate``; strength is on the log-odds scale, so two
-    decks' strength difference gives the model's odds of one beating the other.
+    decks' strength difference gives the model's odds of one beating the other. A deck that never
+    met another one is rated by its cards, with 0 matches and no win rate.
     """
     ds = Dataset(spark, base_dir)
     pairs = insights.deck_pair_results(ds.matches, ds.player_decks).checkpoint()
     totals = pairs.groupBy("deck").agg(F.sum("n_matches").alias("n_matches"), F.sum("wins").alias("w"))
-    kept = totals.where(F.col("n_matches") >= min_matches).select("deck")
-    qualified = (pairs.join(kept, "deck", "left_semi")
-                 .join(kept.withColumnRenamed("deck", "opponent"), "opponent", "left_semi"))
-    fitted = ratings.bradley_terry(qualified)
-    return (fitted.join(totals, "deck")
-            .select("deck", "strength", F.col("n_matches").cast("long").alias("n_matches"),
+    cards = insights.deck_name_sets(ds.player_decks, ds.deck_cards).checkpoint()
+    return (ratings.bradley_terry(pairs, cards).join(totals, "deck", "left")
+            .select("deck", "strength", F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"),
                     (F.col("w") / F.col("n_matches")).alias("win_rate")))
 
 

@@ -64,16 +64,25 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return sc.getCheckpointDir() or fallback
 
 
+def storage_root(spark: SparkSession) -> str:
+    """The folder ``spark.checkpoint.dir`` names, where tables and streams outlive an application.
+
+    Spark puts each application's checkpoints in a new folder below it; what must be found again by
+    the next application cannot lie there.
+    """
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder of the tables the refresh jobs write.
 
-    ``spark.metagame.warehouse.dir`` when set; otherwise a ``warehouse`` folder inside the shared
-    checkpoint folder (``spark.checkpoint.dir``), which a cluster names on reliable storage.
+    ``spark.metagame.warehouse.dir`` when set; otherwise a ``warehouse`` folder beside the
+    checkpoints (``storage_root``), on storage that a cluster shares.
     """
     explicit = spark.conf.get("spark.metagame.warehouse.dir", None)
     if explicit:
         return explicit
-    return checkpoint_dir(spark).rstrip("/") + "/warehouse"
+    return storage_root(spark) + "/warehouse"
 
 
 def prepare(spark: SparkSession) -> None:

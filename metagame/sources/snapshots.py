@@ -40,15 +40,13 @@ def write_snapshot(df: DataFrame, root: str, name: str, partition_by: list[str]
 
 
 def latest_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The newest snapshot of table ``name``, or None when it has none yet."""
-    try:
-        files = spark.read.parquet(_join(root, name)).inputFiles()
-    except AnalysisException:
-        return None
-    ids = sorted({f.split("snapshot=")[1].split("/")[0] for f in files if "snapshot=" in f})
-    if not ids:
+    """The newest completely written snapshot of table ``name``, or None when it has none yet."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(_join(root, name, "snapshot=*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    if not found:
         return None
-    return spark.read.parquet(_join(root, name, f"snapshot={ids[-1]}"))
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:

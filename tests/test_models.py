@@ -131,6 +131,16 @@ def test_bradley_terry_recovers_known_strengths(spark):
         assert abs(got[d] - (s - centre)) < 0.08, (d, got[d], s - centre)
 
 
+def test_decks_are_rated_by_their_cards(spark):
+    # Made-up results: the deck with Sword beats the one with Stick, and a deck that never played holds Sword too.
+    pairs = spark.createDataFrame([("s", "t", 100, 80.0), ("t", "s", 100, 20.0)],
+                                  "deck string, opponent string, n_matches long, wins double")
+    cards = spark.createDataFrame([("s", ["Sword", "Rope"]), ("t", ["Stick", "Rope"]), ("new", ["Sword"])], "deck string, names array<string>")
+    got = {r.deck: r.strength for r in ratings.bradley_terry(pairs, cards, reg=1e-6).collect()}
+    assert abs(got["s"] - got["t"] - math.log(4)) < 0.01
+    assert got["new"] > got["t"] and set(got) == {"s", "t", "new"}
+
+
 def test_archetypes_separate_disjoint_card_pools(spark):
     # Made-up decks from two card pools that share no card.
     rows = []

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
 
+from metagame.plans import jobs
 from metagame.streaming import jobs as streams
 from tests.compare import assert_same_rows, duckdb_rows
 from metagame.plans.reference import reference_sql
 
 
-
-
 def _land(df, folder: str, name: str) -> None:
     tmp = tempfile.mkdtemp(prefix="landing-part-")
     df.coalesce(1).write.mode("overwrite").parquet(tmp)
@@ -58,3 +59,61 @@ def test_late_document_updates_its_day(spark, small_dataset):
     assert after[late_day] == before.get(late_day, 0) + 1
     assert {d: n for d, n in after.items() if d != late_day} == {
         d: n for d, n in before.items() if d != late_day}
+
+
+DOCUMENTS = """source_file string, received_at timestamp, id string, name string, date string, organizer string,
+    format string, nb_players string,
+    players array<struct<id: string, name: string, placing: string, country: string,
+                         decklist: array<struct<type: string, url: string, name: string, count: int>>>>,
+    matches array<struct<match_results: array<struct<player_id: string, score: int>>>>"""
+
+
+def _document(spark, key: str, hour: int, date: str, card: str):
+    """A made-up delivery of a tournament with one player."""
+    url = f"https://cards.example/cards/A1/{card}"
+    row = (f"{key}-{hour}.json", None, key, "Cup", date, "Club", None, "1",
+           [("ann", "Ann", "1", None, [("Trainer", url, card, 2)])], [])
+    return spark.createDataFrame([row], DOCUMENTS).withColumn(
+        "received_at", F.make_timestamp(F.lit(2025), F.lit(1), F.lit(1), F.lit(hour), F.lit(0), F.lit(0)))
+
+
+def test_live_mart_counts_undated_tournaments_and_reads_folders(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    docs = (_document(spark, "t1", 1, "", "Rope").union(_document(spark, "t1", 2, "2025-01-01T00:00:00.000Z", "Lamp"))
+            .union(_document(spark, "t2", 1, "2025-01-01T00:00:00.000Z", "Lamp")))
+    docs.repartition(3).write.parquet(os.path.join(landing, "tournament_docs.parquet"))  # a folder of part files
+    catalog = spark.createDataFrame([], "card_url string, name string, set_code string")
+    ranks = spark.createDataFrame([("A1", 2)], "set_code string, set_rank int")
+    root, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    mart = streams.live_deck_results_stream(spark, landing, catalog, ranks, root, ckpt).collect()
+    # the first delivery of t1 counts although it has no date
+    assert sorted((r.tournament_id, r.deck, r.n_matches, r.n_players) for r in mart) == [("t1", "Rope x2", None, 1), ("t2", "Lamp x2", None, 1)]
+    headers = streams.incremental_document_ingest(spark, landing, root + "-headers", ckpt + "-headers").collect()
+    assert sorted(r.tournament_id for r in headers) == ["t1", "t2"]
+
+
+RUN_ONCE = """
+import sys
+from metagame.plans import jobs
+from metagame.session import build_session, storage_root
+spark = build_session("local[2]", conf={"spark.checkpoint.dir": sys.argv[1], "spark.sql.shuffle.partitions": "2"})
+rows = jobs.incremental_document_ingest(spark, sys.argv[2]).count()
+batches = spark.read.parquet(storage_root(spark) + "/streams/*/tables/_commits/claims").count()
+print("ROWS", rows, "BATCHES", batches)
+"""
+
+
+def test_a_second_application_goes_on_where_the_first_stopped(small_dataset):
+    shared = tempfile.mkdtemp(prefix="shared-")
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    said = [subprocess.run([sys.executable, "-c", RUN_ONCE, shared, small_dataset], capture_output=True, text=True, check=True,
+                           cwd=home, env=os.environ | {"PYTHONPATH": home}).stdout.split("ROWS")[1] for _ in range(2)]
+    assert said[0] == said[1] and said[0].split()[-1] == "1"
+
+
+def test_current_documents_are_kept_by_dataset(spark, small_dataset):
+    folder = tempfile.mkdtemp(prefix="dataset-")
+    _document(spark, "t1", 1, "", "Rope").write.parquet(os.path.join(folder, "tournament_docs.parquet"))
+    jobs.latest_documents(spark, small_dataset)
+    assert [r.id for r in jobs.latest_documents(spark, folder).collect()] == ["t1"]
+    assert [r.id for r in jobs.latest_documents(spark, folder).collect()] == ["t1"]
