@@ -23,6 +23,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
         stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
         yield start, stop
         start = stop
+    pa.default_memory_pool().release_unused()  # a worker lives on, and its executor's memory is shared
 
 
 def remainder_of(column: str, divisor: int) -> Column:
