@@ -32,9 +32,19 @@ def unicode_strip(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
+INSIDE_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')"""
+"""One step inside a tag: a quoted value, which may hold ``>``, is passed as a whole."""
+
+
+def opening_tag(tag: str) -> str:
+    """Regex for an opening ``tag``."""
+    return rf"<{tag}\b{INSIDE_TAG}*+>"
+
+
 def class_pattern(tag: str, css_class: str) -> str:
     """Regex for the opening tag ``tag`` whose class attribute holds the whole token ``css_class``."""
-    return (rf"<{tag}\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"[^>]*>")
+    held = "|".join(rf"{q}(?:[^{q}]*\s)?{css_class}(?:\s[^{q}]*)?{q}" for q in "\"'")
+    return rf"<{tag}\b{INSIDE_TAG}*?\sclass\s*=\s*(?:{held}){INSIDE_TAG}*+>"
 
 
 def element_inner(html: Column, tag: str, css_class: str) -> Column:
@@ -48,6 +58,6 @@ def element_inner(html: Column, tag: str, css_class: str) -> Column:
 
 
 def attribute(tag_html: Column, name: str) -> Column:
-    """Value of attribute ``name`` in the first tag of ``tag_html``, NULL if it is absent."""
-    pattern = rf"^<[^>]*?\s{name}\s*=\s*\"([^\"]*)\""
-    return F.when(tag_html.rlike(pattern), F.regexp_extract(tag_html, pattern, 1))
+    """Value of attribute ``name`` in the tag that ``tag_html`` starts with, NULL if it is absent."""
+    pattern = rf"""(?s)^<{INSIDE_TAG}*?\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    return F.when(tag_html.rlike(pattern), F.concat(F.regexp_extract(tag_html, pattern, 1), F.regexp_extract(tag_html, pattern, 2)))

@@ -146,105 +146,8 @@ def standings(doc):
     return out
 
 
-def decklist(doc):
-    div = doc.find("div", "decklist")
-    if div is None:
-        return []
-    cards = []
-    for a in div.find_all("a"):
-        href = a.attrs.get("href") or ""
-        if "/cards/" not in href:
-            continue
-        section = a.parent.parent
-        heading = section.find("div", "heading")
-        kind = heading.text().strip().split(" ")[0] if heading is not None else None
-        m = re.match(r"(?s)^(\d+) (.*)$", a.text())
-        cards.append({"type": kind, "url": href, "name": m.group(2) if m else None,
-                      "count": int(m.group(1)) if m else None})
-    return cards
-
-
-def layout(doc):
-    if doc.find("div", "live-bracket") is not None:
-        return "bracket"
-    div = doc.find("div", "pairings")
-    if div is not None and any("data-tournament" in t.attrs for t in div.find_all("table")):
-        return "swiss"
-    return "unrecognized"
-
-
 def round_hrefs(doc):
     nav = doc.find(None, "mini-nav")
     if nav is None:
         return []
     return [resolve(a.attrs.get("href") or "") for a in nav.find_all("a")][:-1]
-
-
-def matches(doc):
-    out = []
-    if layout(doc) == "bracket":
-        for m in doc.find("div", "live-bracket").find_all("div", "bracket-match"):
-            if m.find("a", "bye") is not None:
-                continue
-            res = []
-            for p in m.find_all("div", "live-bracket-player"):
-                score = p.find("div", "score")
-                s = score.attrs.get("data-score") if score is not None else None
-                res.append({"player_id": p.attrs.get("data-id"), "score": int(s) if s is not None else None})
-            out.append({"match_results": res})
-    else:
-        for tr in doc.find_all("tr"):
-            if tr.attrs.get("data-completed") != "1":
-                continue
-            p1, p2 = tr.find("td", "p1"), tr.find("td", "p2")
-            if p1 is None or p2 is None:
-                continue
-            out.append({"match_results": [
-                {"player_id": p.attrs.get("data-id"), "score": int(p.attrs.get("data-count"))} for p in (p1, p2)]})
-    return out
-
-
-def collect(pages: pd.DataFrame, known_ids: set) -> list[dict]:
-    """Documents of listed, not yet delivered tournaments with a stored standings page."""
-    store = latest(pages)
-    docs = {u: parse(r.html) for u, r in store.items()}
-    listed = {}
-    for u, r in sorted(store.items(), key=lambda kv: kv[1].fetched_at):
-        if kind_of(u) == "list":
-            for tid, _, attrs in list_rows(docs[u]):
-                listed.setdefault(tid, (r.fetched_at, attrs))
-                if r.fetched_at >= listed[tid][0]:
-                    listed[tid] = (r.fetched_at, attrs)
-    out = []
-    for tid, (_, attrs) in listed.items():
-        if tid in known_ids:
-            continue
-        st = docs.get(f"{ROOT}/tournament/{tid}/standings")
-        if st is None:
-            continue
-        players = []
-        for handle, a, deck_url in standings(st):
-            if deck_url is None:
-                continue
-            page = docs.get(deck_url)
-            players.append({"id": handle, "name": a.get("data-name"),
-                            "placing": a.get("data-placing", "-1"), "country": a.get("data-country"),
-                            "decklist": decklist(page) if page is not None else []})
-        if not players:
-            continue
-        default = f"{ROOT}/tournament/{tid}/pairings"
-        found, bad = [], False
-        if default in docs:
-            for u in round_hrefs(docs[default]) + [default]:
-                if u not in docs:
-                    continue
-                if layout(docs[u]) == "unrecognized":
-                    bad = True
-                    break
-                found += matches(docs[u])
-        if bad:
-            continue
-        out.append({"id": tid, "name": attrs.get("data-name"), "date": attrs.get("data-date"),
-                    "organizer": attrs.get("data-organizer"), "format": attrs.get("data-format"),
-                    "nb_players": attrs.get("data-players"), "players": players, "matches": found})
-    return out

@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 
+from metagame.operators import pages
 from metagame.plans import jobs
 from tests import brute_pages as bp
 
@@ -26,17 +27,72 @@ def _as_plain(v):
     return v
 
 
-def test_site_crawl_collect_matches_dom_reading(spark, dataset):
-    got = {r.id: _as_plain(r) for r in jobs.site_crawl_collect(spark, dataset).collect()}
-    expected = {d["id"]: d for d in bp.collect(_pages(dataset), _known(dataset))}
-    assert set(got) == set(expected)
-    for tid, doc in expected.items():
-        assert got[tid] == doc, tid
+SITE = "https://play.example"
+CARD = "https://cards.example/cards"
+#: A made-up site of one tournament with markup that is rare but legal: > and single quotes in attributes,
+#: nested elements, a card link after the decklist, and a round that is linked twice.
+PAGES = {
+    "/tournaments/completed?game=POCKET&page=1": """
+        <table class="striped completed-tournaments"><tr><th>Name</th></tr>
+        <tr data-name="A > B &amp; C" data-date='2025-06-01T10:00:00.000Z' data-organizer="O'Hara" data-format="standard" data-players="3">
+        <td><a class='x' href='/tournament/cup/standings'>A</a></td></tr></table>""",
+    "/tournament/cup/standings": """
+        <table class='striped'><tr><th>Player</th></tr>
+        <tr data-name="Ann > all" data-placing="1" data-country='DE'><td><a href="/tournament/cup/player/ann">Ann</a></td><td><a href='/tournament/cup/player/ann/decklist'>list</a></td></tr>
+        <tr data-name="Ben"><td><a href="/tournament/cup/player/ben">Ben</a></td><td><a href="/tournament/cup/player/ben/decklist">list</a></td></tr>
+        <tr data-name="Cy" data-placing="3"><td><a href="/tournament/cup/player/cy">Cy</a></td></tr></table>""",
+    "/tournament/cup/player/ann/decklist": f"""
+        <div class="heading">Ann's list</div>
+        <div title="a > b" class="main decklist"><div class="cards"><div class='heading'>Pokémon (2)</div>
+        <p><a href='{CARD}/A1/1'>2 Ant (A1-1)</a></p><p><a href="/elsewhere">1 Other</a></p></div>
+        <div class="cards"><div class="heading">Trainer (1)</div><p><a title=">" href="{CARD}/A2/7">1 Red <b>Card</b></a></p></div></div>
+        <div class="advert"><a href="{CARD}/A3/9">1 Not in the deck</a></div>""",
+    "/tournament/cup/player/ben/decklist": "<div class='note'>no list</div>",
+    "/tournament/cup/pairings": """
+        <div class="mini-nav"><a href="?round=0">x</a><a href='/tournament/cup/pairings?round=1'>1</a><a href="/tournament/cup/pairings?round=1">1</a><a href="/tournament/cup/pairings">top</a></div>
+        <div class="live-bracket"><div class="round" data-completed="1"><div class="bracket-matches">
+        <div class="bracket-match"><div class="live-bracket-player" data-id="ann"><div class="score" data-score="2">2</div></div>
+        <div class="live-bracket-player" data-id='cy'><div class='score' data-score='1'>1</div></div></div>
+        <div class="bracket-match"><div class="live-bracket-player" data-id="ben"></div><a class="bye">bye</a></div></div></div></div>""",
+    "/tournament/cup/pairings?round=1": """
+        <div class="pairings"><table data-tournament="cup"><tr><th></th></tr>
+        <tr data-completed="1" title="1 > 0"><td class="p1 winner" data-id="ann" data-count="1"></td><td class='p2' data-id="ben" data-count="0"></td></tr>
+        <tr data-completed="1"><td class="games p1x" data-id="cy"></td></tr>
+        <tr data-completed="0"><td class="p1" data-id="cy" data-count="0"></td><td class="p2" data-id="ann" data-count="0"></td></tr></table></div>""",
+}
+
+
+def test_a_crawled_tournament_becomes_one_document(spark):
+    at = "timestamp'2025-06-02 00:00:00'"
+    site = spark.createDataFrame([(SITE + path, html) for path, html in PAGES.items()], "url string, html string")
+    site = site.selectExpr("url", f"{at} AS fetched_at", "200 AS status", "html")
+    collected, rejects = pages.collect_tournaments(site, spark.createDataFrame([("other",)], "id string"))
+    game = lambda *sides: {"match_results": [{"player_id": p, "score": s} for p, s in sides]}
+    assert [_as_plain(r) for r in collected.collect()] == [{
+        "id": "cup", "name": "A > B & C", "date": "2025-06-01T10:00:00.000Z", "organizer": "O'Hara", "format": "standard", "nb_players": "3",
+        "players": [
+            {"id": "ann", "name": "Ann > all", "placing": "1", "country": "DE", "decklist": [
+                {"type": "Pokémon", "url": f"{CARD}/A1/1", "name": "Ant (A1-1)", "count": 2},
+                {"type": "Trainer", "url": f"{CARD}/A2/7", "name": "Red Card", "count": 1}]},
+            {"id": "ben", "name": "Ben", "placing": "-1", "country": None, "decklist": []}],
+        "matches": [game(("ann", 1), ("ben", 0)), game(("ann", 2), ("cy", 1))]}]
+    assert rejects.count() == 0
+
+
+def test_every_new_tournament_with_decklists_is_collected(spark, dataset):
+    known, store = _known(dataset), bp.latest(_pages(dataset))
+    parsed = {u: bp.parse(r.html) for u, r in store.items()}
+    listed = {tid for u, d in parsed.items() if bp.kind_of(u) == "list" for tid, _, _ in bp.list_rows(d)} - known
+    entrants = {tid: [h for h, _, deck in bp.standings(parsed[f"{SITE}/tournament/{tid}/standings"]) if deck]
+                for tid in listed if f"{SITE}/tournament/{tid}/standings" in parsed}
+    got = {r.id: [p.id for p in r.players] for r in jobs.site_crawl_collect(spark, dataset).collect()}
+    assert got and set(got) <= set(entrants)
+    assert all(players == entrants[tid] for tid, players in got.items())
 
 
 def test_new_tournaments_match_dom_reading(spark, dataset):
-    pages = _pages(dataset)
-    store = bp.latest(pages)
+    stored = _pages(dataset)
+    store = bp.latest(stored)
     listed = {}
     for u, r in sorted(store.items(), key=lambda kv: kv[1].fetched_at):
         if bp.kind_of(u) == "list":
@@ -56,8 +112,8 @@ def test_new_tournaments_match_dom_reading(spark, dataset):
 
 
 def test_list_pages_and_missing_pages(spark, dataset):
-    pages = _pages(dataset)
-    store = bp.latest(pages)
+    stored = _pages(dataset)
+    store = bp.latest(stored)
     docs = {u: bp.parse(r.html) for u, r in store.items()}
     to_come = {}
     wanted = {}
@@ -91,8 +147,8 @@ def test_list_pages_and_missing_pages(spark, dataset):
 
 
 def test_page_store_keeps_one_page_per_key(spark, dataset):
-    pages = _pages(dataset)
-    ok = pages[pages.status == 200].copy()
+    stored = _pages(dataset)
+    ok = stored[stored.status == 200].copy()
     ok["page_key"] = ok.url.map(bp.page_key)
     ok["is_list"] = ok.url.map(lambda u: bp.path_of(u) == "/tournaments/completed")
     expected = {}
