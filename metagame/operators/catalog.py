@@ -35,8 +35,10 @@ def is_pokemon(card_type) -> F.Column:
 
 def wanted_card_urls(docs: DataFrame) -> DataFrame:
     """Distinct Pokémon card URLs used by any decklist line of any delivery."""
-    lines = all_decklist_lines(docs)
-    return lines.where(is_pokemon(F.col("card_type"))).select("card_url").distinct()
+    lines = F.flatten(F.array_compact("players.decklist"))
+    urls = F.transform(F.filter(lines, lambda l: is_pokemon(l["type"])), lambda l: l["url"])
+    # Each document names a card once, so few rows are left to compare between documents.
+    return docs.select(F.explode(F.array_distinct(urls)).alias("card_url")).distinct()
 
 
 def _has_title(html) -> F.Column:

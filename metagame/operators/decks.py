@@ -41,7 +41,9 @@ def _render(lines: F.Column) -> F.Column:
 
 
 def player_decks_from_documents(entries: DataFrame) -> DataFrame:
-    """``player_decks`` computed inside each current document, without a shuffle.
+    """``player_decks`` computed inside each current document, without a shuffle, with ``names``.
+
+    ``names`` holds the deck's distinct card names, sorted; equal decks have equal ones.
 
     ``entries`` holds per tournament its players' ids and decklists (``staging.current_entries``).
     A player's decklist is already whole in the document, so the deck string is built from it
@@ -66,7 +68,8 @@ def player_decks_from_documents(entries: DataFrame) -> DataFrame:
                      F.aggregate(counts, F.lit(0).cast("long"), lambda acc, c: acc + c))
     return (players.where(F.size("p.decklist") > 0)
             .select("tournament_id", F.col("p.id").alias("player_id"),
-                    _render(F.col("p.decklist")).alias("deck"), n_cards.alias("n_cards")))
+                    _render(F.col("p.decklist")).alias("deck"), n_cards.alias("n_cards"),
+                    F.array_sort(F.array_distinct(F.array_compact("p.decklist.name"))).alias("names")))
 
 
 def match_sides(matches: DataFrame) -> DataFrame:
@@ -89,6 +92,12 @@ def player_records(matches: DataFrame) -> DataFrame:
                  F.count_if("draw").alias("n_draws")))
 
 
+def used_card_urls(entries: DataFrame) -> DataFrame:
+    """Each current tournament's distinct card URLs, found inside its document."""
+    lists = F.array_compact(F.transform("entries", lambda p: p["decklist"]["url"]))
+    return entries.select("tournament_id", F.explode(F.array_distinct(F.flatten(lists))).alias("card_url"))
+
+
 def tournament_seasons(deck_cards: DataFrame, catalog: DataFrame, set_order: DataFrame,
                        small_catalog: bool | None = None) -> DataFrame:
     """Per tournament with a deck line: the newest ranked set among its catalogued cards.

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metagame.operators.decks import match_sides
 
 
 def _labelled(df: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -29,30 +28,16 @@ def _ratio(num: str, den: str) -> F.Column:
     return F.when(F.col(den) > 0, F.col(num) / F.col(den))
 
 
-def deck_card_names(deck_cards: DataFrame) -> DataFrame:
-    """Per deck (tournament and player), the distinct card names it contains, one row each."""
-    return (deck_cards.where(F.col("card_name").isNotNull())
-            .select("tournament_id", "player_id", "card_name").distinct())
-
-
-def deck_name_sets(decks: DataFrame, deck_cards: DataFrame) -> DataFrame:
-    """Per distinct deck string: its distinct card names, sorted (one row per deck).
-
-    Equal deck strings list the same lines, so any player's lines give the deck's names.
-    """
-    names = (deck_card_names(deck_cards).groupBy("tournament_id", "player_id")
-             .agg(F.array_sort(F.collect_list("card_name")).alias("names")))
-    return (decks.select("tournament_id", "player_id", "deck")
-            .join(names, ["tournament_id", "player_id"])
-            .groupBy("deck").agg(F.first("names").alias("names")))
+def deck_name_sets(decks: DataFrame) -> DataFrame:
+    """Per distinct deck string: its distinct card names, sorted (``decks`` has them by player)."""
+    return decks.groupBy("deck").agg(F.first("names").alias("names"))
 
 
 def deck_outcomes(decks: DataFrame, records: DataFrame) -> DataFrame:
     """Player decks with the player's matches and wins; a player without a record has 0."""
-    return (decks.select("tournament_id", "player_id", "deck")
-            .join(records.select("tournament_id", "player_id", "n_matches", "n_wins"),
-                  ["tournament_id", "player_id"], "left")
-            .select("tournament_id", "player_id", "deck",
+    return (decks.join(records.select("tournament_id", "player_id", "n_matches", "n_wins"),
+                       ["tournament_id", "player_id"], "left")
+            .select(*decks.columns,
                     F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"),
                     F.coalesce("n_wins", F.lit(0)).cast("long").alias("n_wins")))
 
@@ -194,8 +179,7 @@ def deck_popularity_share(decks: DataFrame, seasons: DataFrame) -> DataFrame:
             .select("season", "deck", "n_players", (F.col("n_players") / F.col("_total")).alias("share")))
 
 
-def _season_card_stats(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
-                       seasons: DataFrame) -> DataFrame:
+def _season_card_stats(decks: DataFrame, records: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per season and card name: decks containing it, their matches and wins, and season decks.
 
     Player decks are first summed per season and deck string, then each distinct deck's names
@@ -204,9 +188,9 @@ def _season_card_stats(decks: DataFrame, records: DataFrame, deck_cards: DataFra
     outcomes = _labelled(deck_outcomes(decks, records), seasons)
     season_decks = outcomes.groupBy("season").agg(F.count(F.lit(1)).alias("_season_decks"))
     per_deck = (outcomes.groupBy("season", "season_rank", "deck")
-                .agg(F.count(F.lit(1)).alias("k"), F.sum("n_matches").alias("m"),
-                     F.sum("n_wins").alias("w")))
-    with_card = (per_deck.join(deck_name_sets(decks, deck_cards), "deck")
+                .agg(F.first("names").alias("names"), F.count(F.lit(1)).alias("k"),
+                     F.sum("n_matches").alias("m"), F.sum("n_wins").alias("w")))
+    with_card = (per_deck
                  .select("season", "season_rank", F.explode("names").alias("card_name"), "k", "m", "w"))
     per = (with_card.groupBy("season", "season_rank", "card_name")
            .agg(F.sum("k").alias("n_decks"),
@@ -216,18 +200,16 @@ def _season_card_stats(decks: DataFrame, records: DataFrame, deck_cards: DataFra
         "usage", F.col("n_decks") / F.col("_season_decks"))
 
 
-def season_card_usage(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
-                      seasons: DataFrame, n: int = 10) -> DataFrame:
+def season_card_usage(decks: DataFrame, records: DataFrame, seasons: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most used cards per season: the share of the season's decks containing each."""
-    stats = _season_card_stats(decks, records, deck_cards, seasons)
+    stats = _season_card_stats(decks, records, seasons)
     order = [F.col("usage").desc(), F.col("card_name").asc()]
     return _top_n(stats, "season", order, n).select("season", "rank", "card_name", "n_decks", "usage")
 
 
-def season_card_win_rate(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
-                         seasons: DataFrame, min_matches: int = 50, n: int = 10) -> DataFrame:
+def season_card_win_rate(decks: DataFrame, records: DataFrame, seasons: DataFrame, min_matches: int = 50, n: int = 10) -> DataFrame:
     """The ``n`` best cards per season by the win rate of the decks containing them."""
-    stats = (_season_card_stats(decks, records, deck_cards, seasons)
+    stats = (_season_card_stats(decks, records, seasons)
              .where(F.col("n_matches") >= min_matches)
              .withColumn("win_rate", F.col("n_wins") / F.col("n_matches")))
     order = [F.col("win_rate").desc(), F.col("card_name").asc()]
@@ -235,10 +217,9 @@ def season_card_win_rate(decks: DataFrame, records: DataFrame, deck_cards: DataF
         "season", "rank", "card_name", "n_matches", "n_wins", "win_rate")
 
 
-def card_trend(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
-               seasons: DataFrame) -> DataFrame:
+def card_trend(decks: DataFrame, records: DataFrame, seasons: DataFrame) -> DataFrame:
     """Each card's usage and win rate per season, with the change since its previous season."""
-    stats = (_season_card_stats(decks, records, deck_cards, seasons)
+    stats = (_season_card_stats(decks, records, seasons)
              .withColumn("win_rate", _ratio("n_wins", "n_matches")))
     w = Window.partitionBy("card_name").orderBy("season_rank")
     return stats.select(
@@ -247,19 +228,15 @@ def card_trend(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
         (F.col("win_rate") - F.lag("win_rate").over(w)).alias("win_rate_change"))
 
 
-def card_synergy(decks: DataFrame, records: DataFrame, deck_cards: DataFrame,
-                 min_support: int = 20) -> DataFrame:
+def card_synergy(decks: DataFrame, records: DataFrame, min_support: int = 20) -> DataFrame:
     """Card pairs played in the same deck: support, lift and the joint win rate.
 
     Player decks are first reduced to distinct decks with their player, match and win totals (a
     few decks account for most entries), so pairs are generated once per distinct deck from its
     sorted distinct names (a 20-card deck has at most 190 pairs) and summed with those weights.
     """
-    names = (deck_card_names(deck_cards).groupBy("tournament_id", "player_id")
-             .agg(F.array_sort(F.collect_list("card_name")).alias("names")))
     all_decks = deck_outcomes(decks, records)
-    per_deck = (all_decks.join(names, ["tournament_id", "player_id"])
-                .groupBy("deck")
+    per_deck = (all_decks.groupBy("deck")
                 .agg(F.first("names").alias("names"), F.count(F.lit(1)).alias("k"),
                      F.sum("n_matches").alias("m"), F.sum("n_wins").alias("w")))
     n = F.size("names")
@@ -321,8 +298,7 @@ def counter_picks(matches: DataFrame, decks: DataFrame, seasons: DataFrame,
     return _matchup_totals(sides, ["season", "pick", "opponent"], min_matches)
 
 
-def card_counter_picks(matches: DataFrame, decks: DataFrame, deck_cards: DataFrame,
-                       seasons: DataFrame, min_matches: int = 20) -> DataFrame:
+def card_counter_picks(matches: DataFrame, decks: DataFrame, seasons: DataFrame, min_matches: int = 20) -> DataFrame:
     """Per season, the record of decks containing each card against each opposing deck."""
     sides = _decked_sides(matches, decks, seasons)
     # Sides are summed per (season, pick, opponent) first; each pick deck's names then carry the
@@ -330,7 +306,7 @@ def card_counter_picks(matches: DataFrame, decks: DataFrame, deck_cards: DataFra
     per_pair = (sides.groupBy("season", "pick", "opponent")
                 .agg(F.count(F.lit(1)).alias("k"), F.count_if("won").alias("kw"),
                      F.count_if("draw").alias("kd")))
-    names = deck_name_sets(decks, deck_cards).withColumnRenamed("deck", "pick")
+    names = deck_name_sets(decks).withColumnRenamed("deck", "pick")
     with_card = per_pair.join(names, "pick").select(
         "season", F.explode("names").alias("card_name"), "opponent", "k", "kw", "kd")
     return (with_card.groupBy("season", "card_name", "opponent")
@@ -339,10 +315,6 @@ def card_counter_picks(matches: DataFrame, decks: DataFrame, deck_cards: DataFra
             .withColumn("win_rate", F.col("n_wins") / F.col("n_matches")))
 
 
-def match_sides_with_seasons(matches: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Seats of every match with its tournament's season (NULL when unknown)."""
-    return match_sides(matches).join(seasons.select("tournament_id", "season"), "tournament_id", "left")
-
 
 def deck_pair_results(matches: DataFrame, decks: DataFrame) -> DataFrame:
     """Per ordered pair of different decks: matches between them and the first deck's wins.

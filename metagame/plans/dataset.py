@@ -66,12 +66,17 @@ class Dataset:
 
     @cached_property
     def seasons(self) -> DataFrame:
-        return decks.tournament_seasons(self.deck_cards, self.catalog, self.card_sets, self.small_catalog)
+        return decks.tournament_seasons(decks.used_card_urls(staging.current_entries(self.docs)), self.catalog, self.card_sets, self.small_catalog)
 
     @cached_property
-    def player_decks(self) -> DataFrame:
+    def named_decks(self) -> DataFrame:
+        """Player decks with their card names."""
         return decks.player_decks_from_documents(staging.current_entries(self.docs))
 
+    @cached_property
+    def player_decks(self) -> DataFrame:
+        return self.named_decks.drop("names")
+
     @cached_property
     def player_records(self) -> DataFrame:
         return decks.player_records(self.matches)

@@ -270,27 +270,26 @@ def deck_popularity_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_card_usage(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Most used cards per season."""
     ds = Dataset(spark, base_dir)
-    return insights.season_card_usage(ds.player_decks, ds.player_records, ds.deck_cards, ds.seasons, n)
+    return insights.season_card_usage(ds.named_decks, ds.player_records, ds.seasons, n)
 
 
 def season_card_win_rate(spark: SparkSession, base_dir: str, min_matches: int = 50,
                          n: int = 10) -> DataFrame:
     """Best cards per season by win rate."""
     ds = Dataset(spark, base_dir)
-    return insights.season_card_win_rate(ds.player_decks, ds.player_records, ds.deck_cards,
-                                         ds.seasons, min_matches, n)
+    return insights.season_card_win_rate(ds.named_decks, ds.player_records, ds.seasons, min_matches, n)
 
 
 def card_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Card usage and win rate season by season."""
     ds = Dataset(spark, base_dir)
-    return insights.card_trend(ds.player_decks, ds.player_records, ds.deck_cards, ds.seasons)
+    return insights.card_trend(ds.named_decks, ds.player_records, ds.seasons)
 
 
 def card_synergy(spark: SparkSession, base_dir: str, min_support: int = 20) -> DataFrame:
     """Card pairs played together."""
     ds = Dataset(spark, base_dir)
-    return insights.card_synergy(ds.player_decks, ds.player_records, ds.deck_cards, min_support)
+    return insights.card_synergy(ds.named_decks, ds.player_records, min_support)
 
 
 def counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
@@ -302,8 +301,7 @@ def counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20) ->
 def card_counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
     """Card against deck records per season."""
     ds = Dataset(spark, base_dir)
-    return insights.card_counter_picks(ds.matches, ds.player_decks, ds.deck_cards, ds.seasons,
-                                       min_matches)
+    return insights.card_counter_picks(ds.matches, ds.named_decks, ds.seasons, min_matches)
 
 
 # Feed audits -------------------------------------------------------------------------------
@@ -464,7 +462,7 @@ def deck_matchup_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     ds = Dataset(spark, base_dir)
     pairs = insights.deck_pair_results(ds.matches, ds.player_decks).checkpoint()
     totals = pairs.groupBy("deck").agg(F.sum("n_matches").alias("n_matches"), F.sum("wins").alias("w"))
-    cards = insights.deck_name_sets(ds.player_decks, ds.deck_cards).checkpoint()
+    cards = insights.deck_name_sets(ds.named_decks).checkpoint()
     return (ratings.bradley_terry(pairs, cards).join(totals, "deck", "left")
             .select("deck", "strength", F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"),
                     (F.col("w") / F.col("n_matches")).alias("win_rate")))
@@ -531,11 +529,13 @@ def archetype_season_share(spark: SparkSession, base_dir: str, k: int = 8, seed:
     ds = Dataset(spark, base_dir)
     clusters = learning.deck_archetype_clusters(ds.player_decks, ds.deck_cards, k, seed).select(
         "deck", "archetype", "signature")
-    labelled = (ds.player_decks.select("tournament_id", "deck")
-                .join(ds.seasons.where(F.col("season").isNotNull()).select("tournament_id", "season"),
-                      "tournament_id")
-                .join(clusters, "deck"))
-    per = labelled.groupBy("season", "archetype", "signature").agg(F.count(F.lit(1)).alias("n_players"))
+    # Players are counted by season and deck first, so a popular deck meets its cluster in a few rows.
+    players = (ds.player_decks.select("tournament_id", "deck")
+               .join(ds.seasons.where(F.col("season").isNotNull()).select("tournament_id", "season"),
+                     "tournament_id")
+               .groupBy("season", "deck").agg(F.count(F.lit(1)).alias("n_players")))
+    per = (players.join(clusters, "deck")
+           .groupBy("season", "archetype", "signature").agg(F.sum("n_players").alias("n_players")))
     totals = per.groupBy("season").agg(F.sum("n_players").alias("_total"))
     return (per.join(totals, "season")
             .select("season", "archetype", "signature", "n_players",
