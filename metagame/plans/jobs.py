@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import approx, graph, insights, learning, pages, privacy, ratings, reports, staging
+from metagame.operators import approx, comparisons, graph, insights, learning, pages, privacy, ratings, reports, staging
 from metagame.plans.dataset import Dataset
 from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
@@ -304,6 +304,20 @@ def card_counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20
     return insights.card_counter_picks(ds.matches, ds.named_decks, ds.seasons, min_matches)
 
 
+def deck_top_finishes(spark: SparkSession, base_dir: str, places: int = 8) -> DataFrame:
+    """Which decks reach the top places more often than the size of the field suggests."""
+    ds = Dataset(spark, base_dir)
+    players = _current(ds, "players").select(F.col("id").alias("tournament_id"), F.explode("players").alias("p"))
+    placings = players.select("tournament_id", F.col("p.id").alias("player_id"), F.col("p.placing").alias("placing"))
+    return comparisons.deck_top_finishes(ds.player_decks, placings, ds.seasons, places)
+
+
+def card_swap_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which card exchanges improve a deck."""
+    ds = Dataset(spark, base_dir)
+    return comparisons.card_swap_effect(insights.deck_outcomes(ds.player_decks, ds.player_records), ds.deck_cards, ds.seasons)
+
+
 # Feed audits -------------------------------------------------------------------------------
 
 def latest_documents(spark: SparkSession, base_dir: str) -> DataFrame:
