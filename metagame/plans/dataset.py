@@ -17,6 +17,20 @@ from metagame.session import prepare
 from metagame.sources import tables
 
 
+class StoredTables:
+    """The tables that the dashboard reads, as the last refresh stored them. Player handles are hashed."""
+
+    def __init__(self, tables_by_name: dict[str, DataFrame]):
+        self.tournaments = tables_by_name["tournaments"]
+        self.deck_cards = tables_by_name["deck_cards"]
+        self.catalog = tables_by_name["card_catalog"]
+        self.deck_results = tables_by_name["deck_results"]
+
+    @cached_property
+    def small_catalog(self) -> bool:
+        return bounded_by(self.catalog)
+
+
 class Dataset:
     """Raw and staged tables of the dataset folder ``base_dir``."""
 

@@ -9,19 +9,23 @@ parameters, and returns a DataFrame. Refresh jobs also write their table under
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
 from metagame.operators import approx, comparisons, graph, insights, learning, pages, privacy, ratings, reports, staging
-from metagame.plans.dataset import Dataset
+from metagame.plans.dataset import Dataset, StoredTables
 from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
 from metagame.sources.documents import read_documents, write_documents
-from metagame.sources.snapshots import latest_snapshot, new_id, write_snapshot
+from metagame.sources.snapshots import files_digest, latest_snapshot, new_id, write_snapshot
+from metagame.sources.tables import table_path
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str,
@@ -107,7 +111,7 @@ def tournament_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attendance_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start time and entrants of every staged tournament."""
-    return reports.attendance_series(Dataset(spark, base_dir).tournaments)
+    return reports.attendance_series(_tables(spark, base_dir).tournaments)
 
 
 def unknown_card_urls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,10 +128,51 @@ def card_urls_to_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Dashboard ---------------------------------------------------------------------------------
 
+STORED = ["tournaments", "deck_cards", "card_dim", "card_catalog", "matches", "deck_results"]
+
+
+def _inputs_digest(spark: SparkSession, base_dir: str) -> str:
+    return files_digest(spark, [table_path(base_dir, name) for name in ("tournament_docs", "card_pages", "card_sets")])
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Store every table that the dashboard reads, so that its answers no longer need the documents.
+
+    Handles are stored as salted hashes; the salt is that of ``pseudonymize_players``. Each refresh writes
+    all tables anew and names them in one ``refreshes`` row at its end, so readers see either all of the
+    earlier tables or all of the new ones. Returns each table's rows and tournaments.
+    """
+    ds = Dataset(spark, base_dir)
+    salt = _salt(spark, salt)
+    digest = _inputs_digest(spark, base_dir)
+    built = {"tournaments": ds.tournaments, "deck_cards": privacy.pseudonymize_deck_cards(ds.deck_cards, salt),
+             "card_dim": cat.card_dim(ds.docs), "card_catalog": ds.catalog,
+             "matches": privacy.pseudonymize_matches(ds.matches, salt), "deck_results": ds.deck_results}
+    root, counts, paths = f"{warehouse_dir(spark)}/stored/{_dataset_tag(base_dir)}", [], []
+    for name in STORED:
+        path = write_snapshot(built[name], root, name)
+        rows = spark.read.schema(built[name].schema).parquet(path)
+        n = F.countDistinct("tournament_id") if "tournament_id" in rows.columns else F.lit(None).cast("long")
+        counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), n.alias("n_tournaments")))
+        paths.append((digest, name, path, built[name].schema.json()))
+    write_snapshot(spark.createDataFrame(paths, "inputs string, name string, path string, schema string").coalesce(1), root, "refreshes")
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _tables(spark: SparkSession, base_dir: str) -> Dataset | StoredTables:
+    """The stored tables if they were made from the files that the dataset holds now, else the dataset."""
+    ds = Dataset(spark, base_dir)
+    refresh = latest_snapshot(spark, f"{warehouse_dir(spark)}/stored/{_dataset_tag(base_dir)}", "refreshes")
+    stored = refresh.collect() if refresh is not None else []  # one row a table
+    if not stored or stored[0]["inputs"] != _inputs_digest(spark, base_dir):
+        return ds
+    return StoredTables({r["name"]: spark.read.schema(StructType.fromJson(json.loads(r["schema"]))).parquet(r["path"]) for r in stored})
+
+
 def filtered_deck_results(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
                           min_matches: int = 10) -> DataFrame:
     """Complete mart rows in the chosen seasons with enough matches."""
-    return reports.filtered_deck_results(Dataset(spark, base_dir).deck_results, seasons, min_matches)
+    return reports.filtered_deck_results(_tables(spark, base_dir).deck_results, seasons, min_matches)
 
 
 def deck_season_stats(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
@@ -145,7 +190,7 @@ def deck_season_points(spark: SparkSession, base_dir: str, seasons: Sequence[str
 def popular_decks(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
                   share: float = 0.001) -> DataFrame:
     """Deck-seasons above a share of all matches."""
-    return reports.popular_decks(Dataset(spark, base_dir).deck_results, seasons, share)
+    return reports.popular_decks(_tables(spark, base_dir).deck_results, seasons, share)
 
 
 def top_decks(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
@@ -162,25 +207,28 @@ def deck_trend(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None
 
 def season_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seasons a user can choose."""
-    return reports.season_options(Dataset(spark, base_dir).deck_results)
+    return reports.season_options(_tables(spark, base_dir).deck_results)
 
 
 def kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline counts, unfiltered."""
-    ds = Dataset(spark, base_dir)
+    ds = _tables(spark, base_dir)
     return reports.kpis(ds.deck_results, ds.catalog, ds.deck_cards)
 
 
 def approx_kpis(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Headline counts from HyperLogLog++ sketches."""
-    ds = Dataset(spark, base_dir)
+    ds = _tables(spark, base_dir)
     return reports.approx_kpis(ds.deck_results, ds.catalog, ds.deck_cards, rsd)
 
 
 def cards_in_scope(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
                    min_matches: int = 10) -> DataFrame:
     """Catalogued deck lines whose set is a surviving season."""
-    ds = Dataset(spark, base_dir)
+    return _cards_in_scope(Dataset(spark, base_dir), seasons, min_matches)
+
+
+def _cards_in_scope(ds: Dataset | StoredTables, seasons: Sequence[str] | None, min_matches: int) -> DataFrame:
     filtered = reports.filtered_deck_results(ds.deck_results, seasons, min_matches)
     return reports.cards_in_scope(ds.deck_cards, ds.catalog, filtered, ds.small_catalog)
 
@@ -188,7 +236,7 @@ def cards_in_scope(spark: SparkSession, base_dir: str, seasons: Sequence[str] |
 def card_copies(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
                 min_matches: int = 10) -> DataFrame:
     """Copies played per set and card name."""
-    return reports.card_copies(cards_in_scope(spark, base_dir, seasons, min_matches))
+    return reports.card_copies(_cards_in_scope(_tables(spark, base_dir), seasons, min_matches))
 
 
 def card_usage_share(spark: SparkSession, base_dir: str, seasons: Sequence[str] | None = None,
@@ -355,9 +403,15 @@ def document_export(spark: SparkSession, base_dir: str, path: str | None = None)
     return read_documents(spark, target)
 
 
-def pseudonymize_players(spark: SparkSession, base_dir: str, salt: str = "metagame") -> DataFrame:
+def _salt(spark: SparkSession, salt: str | None) -> str:
+    """The given salt, or that of the session setting ``spark.metagame.salt``, which should be kept secret."""
+    return salt or spark.conf.get("spark.metagame.salt", "metagame")
+
+
+def pseudonymize_players(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """Write pseudonymised matches, deck cards and documents; return the matches."""
     ds = Dataset(spark, base_dir)
+    salt = _salt(spark, salt)
     write_table(spark, privacy.pseudonymize_deck_cards(ds.deck_cards, salt), "shared_deck_cards")
     write_documents(privacy.pseudonymize_documents(docs_ops.current_documents(ds.docs), salt),
                     _new_folder(spark, "shared_documents"))

@@ -12,6 +12,7 @@ attempt that failed before its marker is ignored.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -49,6 +50,19 @@ def latest_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame | No
     return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
 
 
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files at some paths: it changes when a file comes, goes, grows or is written anew."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        found = place.getFileSystem(conf).listFiles(place, True)
+        while found.hasNext():
+            file = found.next()
+            seen.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()
+
+
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Write one attempt of batch ``batch_id`` of a per-batch table, then its commit marker."""
     spark = df.sparkSession
