@@ -112,6 +112,14 @@ def test_elo_matches_sequential_replay(spark, small_dataset, max_matches):
         assert math.isclose(r, rating[p], abs_tol=1e-9), p
 
 
+def test_unconnected_tournaments_replay_in_groups_of_their_own(spark):
+    # Made-up matches of one day: ann links t1 and t2, t3 has other players.
+    games = spark.createDataFrame([("t1", "ann", "ben"), ("t2", "ann", "cat"), ("t3", "dan", "eve")], "tournament_id string, player1 string, player2 string")
+    of = {r.node: r.component for r in ratings.replay_groups(games).collect()}
+    groups = [of[r[0]] for r in games.select(F.xxhash64("tournament_id")).collect()]
+    assert groups[0] == groups[1] != groups[2] and len(of) == 8
+
+
 def test_bradley_terry_recovers_known_strengths(spark):
     # Made-up head-to-head counts drawn from known strengths.
     rng = np.random.default_rng(5)
