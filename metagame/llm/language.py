@@ -7,7 +7,6 @@ language belongs to the document only if it raises the likelihood by more than a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ PENALTY = 4.0
 _LETTERS = Alphabet(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 _FOLDED = np.where(_LETTERS.is_word, np.arange(256), 0x20).astype(np.uint32)
 _FOLDED[0x41:0x5B] += 0x20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -132,7 +130,7 @@ def language(text: Column | str, languages: Languages) -> Column:
             for a, b in pieces(texts):
                 mixtures = languages.mixtures(texts[a:b])
                 for text, row, best in zip(texts[a:b].to_pylist(), mixtures, mixtures.argmax(1) if languages.names else [0] * (b - a)):
-                    ok = bool(text and languages.names and row[best] > 0 and _LETTER.search(text))
+                    ok = bool(text and languages.names and row[best] > 0 and any(map(str.isalpha, text)))
                     found.append(languages.names[best] if ok else "und")
                     scores.append(min(1.0, float(row[best])) if ok else 0.0)
                     shares.append([(languages.names[i], float(row[i])) for i in np.flatnonzero(row > 0.005)] if ok else [])

@@ -222,7 +222,7 @@ def test_languages_and_their_mixtures(spark):
     say = lambda name, k: " ".join(rng.choices(speech[name], k=k))
     known = spark.createDataFrame([(i, say(n, 40), n) for i, n in enumerate(["aa", "bb"] * 30)] + [(99, None, "aa"), (98, "x", None)], "doc_id long, text string, lang string")
     model = language.learn(known)
-    asked = [say("aa", 20), say("bb", 20), say("aa", 60) + " " + say("bb", 40), "", None, "12 34 !", "bal"]
+    asked = [say("aa", 20), say("bb", 20), say("aa", 60) + " " + say("bb", 40), "", None, "12 34² Ⅷ!", "bal"]
     rows = spark.createDataFrame(list(enumerate(asked)), TEXTS).select("doc_id", language.language("text", model).alias("l")).orderBy("doc_id").collect()
     assert [r["l"]["lang"] for r in rows] == ["aa", "bb", "aa", "und", "und", "und", "aa"]
     assert abs(rows[2]["l"]["shares"]["bb"] - 0.4) < 0.1 and all(0 <= r["l"]["score"] <= 1 for r in rows)
