@@ -1,14 +1,17 @@
 """From raw documents to training data: toxic, repeated and leaked ones go, the rest is mixed and written as token ids.
 
 Each stage takes the documents that the one before kept, written as a table, and returns documents with
-the same columns; the last returns shards of token ids.
+the same columns; the last returns shards of token ids. Stages decide about rows by their text and id
+together, so rows without an id, or with one that others have too, are judged like all others. Null and
+empty texts are clean, have no duplicates, and count as documents without words. Further columns of any
+name are passed on. An empty table stays empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metagame.llm import jaccard_join, mixture, phrase_index, queries, token_store, toxicity
@@ -24,28 +27,45 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity("text", toxicity.train(docs, labels)) < queries.TOXIC_FROM)
 
 
+def _joined(docs: DataFrame, row: Column, decisions: DataFrame, how: str) -> DataFrame:
+    """The documents whose `row` expression is, or for left_anti isn't, a row of the decisions."""
+    own = by_id(decisions.select("row"))
+    return docs.join(own, row == own["row"], how)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates."""
+    """One document, that with the smallest doc_id, of each group of near duplicates. Of rows equal in doc_id and text one stays."""
     prepare(spark)
-    groups = jaccard_join.similar_groups(docs)
-    return docs.join(by_id(groups.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = (jaccard_join.similar_groups(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+              .groupBy(F.col("doc_id").alias("row")).agg(F.first("component_id").alias("stays"), F.count("*").alias("n")).checkpoint())
+    kept = _joined(docs, row, groups.where("row != stays"), "left_anti")
+    repeated = groups.where("row = stays and n > 1")
+    if repeated.isEmpty():
+        return kept
+    return _joined(kept, row, repeated, "left_anti").union(_joined(kept, row, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     prepare(spark)
-    found = phrase_index.search_all(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(by_id(found.where("n_hit > 0").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    text = F.xxhash64("text")
+    found = phrase_index.search_all(docs.select(text.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return _joined(docs, text, found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mixture of sources takes them: none, once or up to three times."""
+    """Documents as often as the mixture of sources takes them: none, once or up to three times. Equal rows are taken equally often."""
     prepare(spark)
-    rows = docs.select("doc_id", mixture.word_count("text").alias("size"), "source", F.array("source").alias("sources")).checkpoint()
+    row = F.xxhash64("doc_id", "source", "text")
+    rows = (docs.select(row.alias("doc_id"), mixture.word_count("text").alias("size"), "source")
+            .groupBy("doc_id", "source").agg(F.sum("size").alias("size")).withColumn("sources", F.array("source")).checkpoint())
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    taken = mixture.mix(rows, mixture.weighted_targets(sizes)).where("times_taken > 0").select("doc_id", "times_taken")
-    return (docs.join(by_id(taken), "doc_id")
-            .withColumn("times_taken", F.explode(F.sequence(F.lit(1), F.col("times_taken")))).select(docs.columns))
+    taken = (mixture.mix(rows, mixture.weighted_targets(sizes)).where("times_taken > 0")
+             .select(F.col("doc_id").alias("row"), F.expr("sequence(1, times_taken)").alias("times")))
+    own = by_id(taken)
+    time = "_" + max(docs.columns, key=len)  # a name that no column has
+    return docs.join(own, row == own["row"]).select(*(docs[c] for c in docs.columns), F.explode(own["times"]).alias(time)).drop(time)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
