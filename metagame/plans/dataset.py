@@ -39,6 +39,13 @@ class Dataset:
         self.spark = spark
         self.base_dir = base_dir
 
+    def of_documents(self, docs: DataFrame) -> Dataset:
+        """The staged tables of further documents, with a card catalog that covers both these and the delivered ones."""
+        other = Dataset(self.spark, self.base_dir)
+        other.docs = docs
+        other.catalog = catalog.card_catalog(self.docs.unionByName(docs), self.card_pages)
+        return other
+
     # Raw inputs.
     @cached_property
     def docs(self) -> DataFrame:

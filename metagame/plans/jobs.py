@@ -24,6 +24,7 @@ from metagame.plans.dataset import Dataset, StoredTables
 from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
 from metagame.sources.documents import read_documents, write_documents
+from metagame.sources.pages import read_page_folder, write_page_folder
 from metagame.sources.snapshots import files_digest, latest_snapshot, new_id, write_snapshot
 from metagame.sources.tables import table_path
 
@@ -467,6 +468,25 @@ def site_crawl_collect(spark: SparkSession, base_dir: str, path: str | None = No
     return read_documents(spark, target)
 
 
+def saved_crawl_to_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deck results of tournaments that are known from saved site pages only.
+
+    Saves the page store as a folder of HTML files, builds and writes a document for every tournament
+    in it that was never delivered, and takes these documents through the same steps as delivered ones.
+    """
+    ds = Dataset(spark, base_dir)
+    folder = _new_folder(spark, "saved_pages")
+    write_page_folder(pages.page_store(ds.site_pages), folder)
+    found = pages.linked_pages(read_page_folder(spark, folder)).checkpoint()
+    collected, rejects = pages.tournaments_of_pages(found, ds.docs)
+    write_table(spark, rejects, "crawl_rejects")
+    target = _new_folder(spark, "collected_documents")
+    write_documents(collected, target)
+    documents = (read_documents(spark, target).withColumn("source_file", F.concat("id", F.lit(".json")))
+                 .withColumn("received_at", F.current_timestamp()).select(ds.docs.columns))
+    return ds.of_documents(documents).deck_results
+
+
 # Streams -----------------------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, name: str, landing_dir: str) -> tuple[str, str]:

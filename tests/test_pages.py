@@ -8,6 +8,7 @@ import pandas as pd
 
 from metagame.operators import pages
 from metagame.plans import jobs
+from metagame.sources.pages import read_page_folder, write_page_folder
 from tests import brute_pages as bp
 
 
@@ -79,6 +80,34 @@ def test_a_crawled_tournament_becomes_one_document(spark):
     assert rejects.count() == 0
 
 
+def test_saved_pages_reach_the_mart(spark, scratch_dir):
+    from tests import small_case
+
+    folder = small_case.write(spark, f"{scratch_dir}/saved-crawl-tables")
+    at = "timestamp'2025-06-02 00:00:00'"
+    site = spark.createDataFrame([(SITE + path, html) for path, html in PAGES.items()], "url string, html string").selectExpr("url", f"{at} AS fetched_at", "200 AS status", "html")
+    site.write.mode("append").parquet(f"{folder}/site_pages.parquet")
+    got = [tuple(r) for r in jobs.saved_crawl_to_mart(spark, folder).select("deck", "tournament_id", "n_matches", "n_wins", "win_rate", "season", "n_players").collect()]
+    # ann beat ben and cy; ben has no decklist, cy none either
+    assert got == [("Ant (A1-1) x2, Red Card x1", "cup", 2, 2, 1.0, "A1", 1)]
+
+
+def test_a_page_folder_gives_back_its_pages(spark, scratch_dir):
+    rows = [("https//playexample/tournament/é1/standings", "<p>\n a\n"), ("https//playexample/a", ""), ("b", "<b>%2F+</b>")]
+    write_page_folder(spark.createDataFrame(rows, "page_key string, html string"), f"{scratch_dir}/page folder")
+    assert sorted(map(tuple, read_page_folder(spark, f"{scratch_dir}/page folder").collect())) == sorted(rows)
+
+
+def test_every_saved_tournament_with_decks_reaches_the_mart(spark, dataset):
+    # a saved page stays when a later fetch differs, so only saved pages say which tournaments are complete
+    saved = pages.page_store(spark.read.parquet(f"{dataset}/site_pages.parquet")).selectExpr("url", "fetched_at", "200 AS status", "html")
+    collected, _ = pages.collect_tournaments(saved, spark.read.parquet(f"{dataset}/tournament_docs.parquet"))
+    with_decks = {r.id for r in collected.collect() if any(p.decklist for p in r.players)}
+    rows = jobs.saved_crawl_to_mart(spark, dataset).collect()
+    assert rows and {r.tournament_id for r in rows} == with_decks
+    assert len({(r.tournament_id, r.deck) for r in rows}) == len(rows)
+
+
 def test_every_new_tournament_with_decklists_is_collected(spark, dataset):
     known, store = _known(dataset), bp.latest(_pages(dataset))
     parsed = {u: bp.parse(r.html) for u, r in store.items()}
