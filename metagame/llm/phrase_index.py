@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from metagame.llm.batches import pieces
 from metagame.llm.hashing import ALPHANUMERIC, Words
 
-INDEX = "doc_ids array<long>, starts array<long>, terms binary, firsts binary, positions binary"
-"""Rows of an index: documents, the position of each one's first word (and the end), distinct words (hashed, sorted), each one's first posting, postings."""
+INDEX = "doc_ids array<long>, starts array<long>, terms binary, firsts binary, positions binary, row string"
+"""Rows of an index: documents, the position of each one's first word (and the end), distinct words (hashed, sorted), each one's first posting, postings, and a key of the row."""
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,8 +36,8 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
             yield pa.RecordBatch.from_arrays([
                 pa.array([batch.column(0)[a:b].to_pylist()], pa.list_(pa.int64())), pa.array([words.offsets], pa.list_(pa.int64())),
-                *(pa.array([x.tobytes()], pa.binary()) for x in (ordered[firsts], firsts.astype(np.int64), positions.astype(np.int64)))],
-                names=["doc_ids", "starts", "terms", "firsts", "positions"])
+                *(pa.array([x.tobytes()], pa.binary()) for x in (ordered[firsts], firsts.astype(np.int64), positions.astype(np.int64))),
+                pa.array([uuid4().hex])], names=["doc_ids", "starts", "terms", "firsts", "positions", "row"])
 
 
 def build_index(documents: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ class Postings:
         return rows[which], starts, shift
 
 
-FOUND = "doc_id long, n_words long, n_hit long, hit_spans array<array<long>>, items array<string>, near_items array<string>"
+FOUND = "doc_id long, n_words long, n_hit long, hit_spans array<array<long>>, items array<string>, near_items array<string>, row string, place long"
+"""A document's matches, the key of its index row and its place there: ids may be missing or repeated, row and place name one document."""
 
 
 def _finder(phrases: Phrases, slack: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -137,12 +139,26 @@ def _finder(phrases: Phrases, slack: int) -> Callable[[Iterator[pa.RecordBatch]]
                     pa.array(ids, pa.int64()), pa.array(np.diff(starts)), pa.array(np.diff(covered[starts])),
                     pa.array(spans, pa.list_(pa.list_(pa.int64()))),
                     pa.array([sorted(exact.get(d, ())) for d in range(len(ids))], pa.list_(pa.string())),
-                    pa.array([sorted(near.get(d, set()) - exact.get(d, set())) for d in range(len(ids))], pa.list_(pa.string()))],
-                    names=["doc_id", "n_words", "n_hit", "hit_spans", "items", "near_items"])
+                    pa.array([sorted(near.get(d, set()) - exact.get(d, set())) for d in range(len(ids))], pa.list_(pa.string())),
+                    pa.array([batch.column(5)[row].as_py()] * len(ids), pa.string()), pa.array(range(len(ids)), pa.int64())],
+                    names=["doc_id", "n_words", "n_hit", "hit_spans", "items", "near_items", "row", "place"])
 
     return find
 
 
+def _united(spans: pa.Array) -> pa.Array:
+    """Make one stretch of those of a document (first and last word) that overlap or follow each other; sorted."""
+    out = []
+    for own in spans.to_pylist():
+        out.append([])
+        for first, last in sorted(own):
+            if out[-1] and first <= out[-1][-1][1] + 1:
+                out[-1][-1][1] = max(out[-1][-1][1], last)
+            else:
+                out[-1].append([first, last])
+    return pa.array(out, pa.list_(pa.list_(pa.int64())))
+
+
 def search(index: DataFrame, items: list[tuple[str, str | None]], length: int = 10, slack: int = 0) -> DataFrame:
     """Search all documents of an index for the phrases of a block of test items; each document gives one row.
 
@@ -150,7 +166,7 @@ def search(index: DataFrame, items: list[tuple[str, str | None]], length: int =
     of each stretch of them), items (ids of the items matched exactly, sorted) and near_items (ids that
     match with words up to `slack` places away, but not exactly). Phrases don't reach across documents.
     """
-    return index.mapInArrow(_finder(Phrases.of(items, length), slack), FOUND)
+    return index.mapInArrow(_finder(Phrases.of(items, length), slack), FOUND).drop("row", "place")
 
 
 def search_all(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 0, block: int = 20_000) -> DataFrame:
@@ -163,16 +179,14 @@ def search_all(documents: DataFrame, items: DataFrame, length: int = 10, slack:
     blocks = list(iter(lambda: [(r["item_id"], r["text"]) for r in islice(rows, block)], [])) or [[]]
     if len(blocks) == 1:  # the index is searched as it is made
         find = _finder(Phrases.of(blocks[0], length), slack)
-        return documents.select("doc_id", "text").mapInArrow(lambda batches: find(_indexed(batches)), FOUND)
+        return documents.select("doc_id", "text").mapInArrow(lambda batches: find(_indexed(batches)), FOUND).drop("row", "place")
     index = build_index(documents).checkpoint()
-    found = reduce(DataFrame.unionByName, (search(index, own, length, slack) for own in blocks))
-    # words inside any stretch: go through the stretches by first word and count what reaches beyond the last one
-    counted = F.aggregate(
-        F.array_sort(F.flatten(F.collect_list("hit_spans"))),
-        F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
-        lambda seen, span: F.struct(F.greatest(seen["last"], span[1]).alias("last"),
-                                    (seen["n"] + F.greatest(F.lit(0).cast("long"), span[1] - F.greatest(seen["last"], span[0] - 1))).alias("n")))
+    find = [_finder(Phrases.of(own, length), slack) for own in blocks]
+    found = reduce(DataFrame.unionByName, (index.mapInArrow(f, FOUND) for f in find))
     ids = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
-    return (found.groupBy("doc_id", "n_words")
-            .agg(counted["n"].alias("n_hit"), F.flatten(F.collect_list("hit_spans")).alias("hit_spans"), ids("items").alias("items"), ids("near_items").alias("near_items"))
-            .withColumn("near_items", F.array_except("near_items", "items")))
+    spans = F.arrow_udf(_united, "array<array<long>>")(F.col("hit_spans"))
+    return (found.groupBy("row", "place", "doc_id", "n_words")
+            .agg(F.flatten(F.collect_list("hit_spans")).alias("hit_spans"), ids("items").alias("items"), ids("near_items").alias("near_items"))
+            .withColumn("hit_spans", spans)
+            .select("doc_id", "n_words", F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0] + 1).alias("n_hit"),
+                    "hit_spans", "items", F.array_except("near_items", "items").alias("near_items")))

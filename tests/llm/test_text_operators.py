@@ -91,6 +91,18 @@ def test_passages_equal_a_scan(spark, texts):
     assert sum(bool(w[1]) for w in want.values()) > 5
 
 
+def test_blocks_of_items_change_no_row(spark, texts):
+    # ids are missing or repeated, also those of texts with equally many words
+    rows = [(None if i % 3 else i % 2, text) for i, text in enumerate(texts + ["one two three four", "five six seven eight"] * 3)]
+    docs = spark.createDataFrame(rows, TEXTS).repartition(3)
+    items = [("i1", texts[20]), ("i2", "two three"), ("i3", "three four"), ("i4", "one two"), ("i5", "sun, sea"), ("i6", "sea hill")]
+    tests = spark.createDataFrame(items, "item_id string, text string")
+    whole, cut = (sorted(map(repr, phrase_index.search_all(docs, tests, block=block).collect())) for block in (100, 1))
+    assert len(whole) == len(rows)
+    assert cut == whole
+    assert sum("hit_spans=[[0, 3]], items=['i2', 'i3', 'i4']" in row for row in whole) == 3
+
+
 def test_near_phrases_allow_shifted_words(spark):
     docs = table(spark, ["one two three four five", "one two and three four five", "five four three two one"])
     got = {r["doc_id"]: (r["items"], r["near_items"]) for r in phrase_index.search(phrase_index.build_index(docs), [("p", "one two three four five")], slack=1).collect()}
