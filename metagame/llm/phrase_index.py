@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -21,6 +20,10 @@ from pyspark.sql import functions as F
 
 from metagame.llm.batches import pieces
 from metagame.llm.hashing import ALPHANUMERIC, Words
+from metagame.session import checkpoint_dir
+
+BLOCK_WORDS = 200_000
+"""Words of test items that are searched at once: what the driver and each task hold of them."""
 
 INDEX = "doc_ids array<long>, starts array<long>, terms binary, firsts binary, positions binary, row string"
 """Rows of an index: documents, the position of each one's first word (and the end), distinct words (hashed, sorted), each one's first posting, postings, and a key of the row."""
@@ -52,14 +55,13 @@ class Phrases:
     by_length: dict[int, tuple[np.ndarray, list[list[str]]]]
 
     @classmethod
-    def of(cls, items: list[tuple[str, str | None]], length: int) -> Phrases:
-        """All runs of `length` words of (id, text) items. An item of fewer words is one phrase; one without words has none."""
-        words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
+    def of(cls, items: list[tuple[str, np.ndarray]], length: int) -> Phrases:
+        """All runs of `length` words of items (id, hashed words). An item of fewer words is one phrase; one without words has none."""
         held: dict[int, dict[bytes, set[str]]] = {}
-        for (item, _), a, b in zip(items, words.offsets[:-1], words.offsets[1:]):
-            size = min(length, b - a)
-            for i in range(a, b - size + 1 if size else a):
-                held.setdefault(int(size), {}).setdefault(words.hashes[i : i + size].tobytes(), set()).add(item)
+        for item, words in items:
+            size = min(length, len(words))
+            for i in range(len(words) - size + 1 if size else 0):
+                held.setdefault(size, {}).setdefault(words[i : i + size].tobytes(), set()).add(item)
         return cls({size: (np.frombuffer(b"".join(own), np.uint64).reshape(-1, size), [sorted(x) for x in own.values()]) for size, own in held.items()})
 
 
@@ -166,23 +168,60 @@ def search(index: DataFrame, items: list[tuple[str, str | None]], length: int =
     of each stretch of them), items (ids of the items matched exactly, sorted) and near_items (ids that
     match with words up to `slack` places away, but not exactly). Phrases don't reach across documents.
     """
-    return index.mapInArrow(_finder(Phrases.of(items, length), slack), FOUND).drop("row", "place")
+    words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
+    hashed = [(item, words.hashes[a:b]) for (item, _), a, b in zip(items, words.offsets[:-1], words.offsets[1:])]
+    return index.mapInArrow(_finder(Phrases.of(hashed, length), slack), FOUND).drop("row", "place")
+
+
+def _blocks(items: DataFrame, length: int, block: int) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """The hashed words of items(item_id, text) in blocks of at most `block` items and BLOCK_WORDS words; one block at least.
+
+    A longer item is cut into parts that have `length` - 1 words in common, so that each phrase is whole in one of them.
+    """
+    most = max(BLOCK_WORDS, length)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in pieces(batch.column(1)):
+                words = Words(batch.column(1)[a:b], ALPHANUMERIC)
+                cut = [(item, words.hashes[i : min(i + most, end)].tobytes())
+                       for item, start, end in zip(batch.column(0)[a:b].to_pylist(), words.offsets[:-1].tolist(), words.offsets[1:].tolist()) if end > start
+                       for i in range(start, max(start, end - length) + 1, most - length + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array([item for item, _ in cut], pa.string()), pa.array([own for _, own in cut], pa.binary())], names=["item_id", "words"])
+
+    hashed = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").mapInArrow(parts, "item_id string, words binary")
+    count = (hashed.agg(F.sum(F.length("words"))).first()[0] or 0) // (8 * most) + 1
+    own, n = [], 0
+    for part in hashed.repartition(count).toLocalIterator():  # a partition, about one block, reaches the driver at a time
+        words = np.frombuffer(part["words"], np.uint64)
+        if own and (len(own) == block or n + len(words) > most):
+            yield own
+            own, n = [], 0
+        own.append((part["item_id"], words))
+        n += len(words)
+    yield own
 
 
 def search_all(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 0, block: int = 20_000) -> DataFrame:
-    """Search documents(doc_id, text) for all of items(item_id, text), `block` items at a time; columns as from search.
+    """Search documents(doc_id, text) for all of items(item_id, text), at most `block` items and BLOCK_WORDS words at a time; columns as from search.
 
-    What a task holds of the items is bounded by the block. Further blocks search the same index, written
-    once. A null item_id counts as the empty one. Without items, no document is hit.
+    What the driver and a task hold of the items is bounded by the block. If there are several, each searches
+    the same index, written once, and its matches are written before the next block is read. A null item_id
+    counts as the empty one. Without items, no document is hit.
     """
-    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").toLocalIterator()
-    blocks = list(iter(lambda: [(r["item_id"], r["text"]) for r in islice(rows, block)], [])) or [[]]
-    if len(blocks) == 1:  # the index is searched as it is made
-        find = _finder(Phrases.of(blocks[0], length), slack)
+    blocks = _blocks(items, length, block)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:  # the index is searched as it is made
+        find = _finder(Phrases.of(first, length), slack)
         return documents.select("doc_id", "text").mapInArrow(lambda batches: find(_indexed(batches)), FOUND).drop("row", "place")
     index = build_index(documents).checkpoint()
-    find = [_finder(Phrases.of(own, length), slack) for own in blocks]
-    found = reduce(DataFrame.unionByName, (index.mapInArrow(f, FOUND) for f in find))
+    spark = documents.sparkSession
+    folder = f"{checkpoint_dir(spark)}/passages-{uuid4().hex}"
+    index.mapInArrow(_finder(Phrases({}), slack), FOUND).write.parquet(folder)  # a row for each document, hit or not
+    for own in chain([first, second], blocks):
+        found = index.mapInArrow(_finder(Phrases.of(own, length), slack), FOUND)
+        found.where((F.size("items") > 0) | (F.size("near_items") > 0)).write.mode("append").parquet(folder)
+    found = spark.read.schema(FOUND).parquet(folder)
     ids = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
     spans = F.arrow_udf(_united, "array<array<long>>")(F.col("hit_spans"))
     return (found.groupBy("row", "place", "doc_id", "n_words")

@@ -103,6 +103,18 @@ def test_blocks_of_items_change_no_row(spark, texts):
     assert sum("hit_spans=[[0, 3]], items=['i2', 'i3', 'i4']" in row for row in whole) == 3
 
 
+def test_long_items_are_searched_in_bounded_blocks(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = table(spark, [text, None, " ".join(text.split(" ")[15:27]), "w1 w2 w3", "w59 w0"])
+    tests = spark.createDataFrame([("long", text), ("short", "w59 w0"), ("none", None)], "item_id string, text string")
+    sizes, of = [], phrase_index.Phrases.of
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", 30)
+    monkeypatch.setattr(phrase_index.Phrases, "of", lambda items, length: sizes.append(sum(len(words) for _, words in items)) or of(items, length))
+    got = {r["doc_id"]: (r["n_hit"], r["hit_spans"], r["items"]) for r in phrase_index.search_all(docs, tests).collect()}
+    assert got == {0: (60, [[0, 59]], ["long"]), 1: (0, [], []), 2: (12, [[0, 11]], ["long"]), 3: (0, [], []), 4: (2, [[0, 1]], ["short"])}
+    assert len(sizes) > 2 and max(sizes) <= 30
+
+
 def test_near_phrases_allow_shifted_words(spark):
     docs = table(spark, ["one two three four five", "one two and three four five", "five four three two one"])
     got = {r["doc_id"]: (r["items"], r["near_items"]) for r in phrase_index.search(phrase_index.build_index(docs), [("p", "one two three four five")], slack=1).collect()}
