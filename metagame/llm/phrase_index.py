@@ -68,17 +68,20 @@ class Phrases:
 class Postings:
     """One row of an index, ready for searches."""
 
-    def __init__(self, terms: bytes, firsts: bytes, positions: bytes) -> None:
+    def __init__(self, starts: np.ndarray, terms: bytes, firsts: bytes, positions: bytes, gap: int = 0) -> None:
+        """gap: free positions to leave between documents, so that words of two documents are never near each other."""
+        self.starts = starts + gap * np.arange(len(starts))
         self.terms, self.positions = np.frombuffer(terms, np.uint64), np.frombuffer(positions, np.int64)
+        if gap:
+            self.positions = self.positions + gap * np.repeat(np.arange(len(starts) - 1), np.diff(starts))[self.positions]
         self.firsts = np.append(np.frombuffer(firsts, np.int64), len(self.positions))
         # word and position in one number: sorted, so that one search finds a word's posting at or after a position
         self.keys = np.repeat(np.arange(len(self.terms)) << 36, np.diff(self.firsts)) | self.positions
 
     def find(self, phrases: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Phrase numbers, start positions and distances of all matches.
+        """Phrase numbers, documents (their places in the row) and start positions of all matches.
 
-        A match has every word of the phrase at most `slack` words from its place, as seen from the
-        rarest word; distance is the largest such shift, 0 for the exact phrase.
+        A match is a start from which every word of the phrase stands at most `slack` words from its place.
         """
         nothing = np.zeros(0, np.int64)
         if not len(self.terms):
@@ -91,20 +94,16 @@ class Postings:
         take = lambda x, k: np.take_along_axis(x, rarest[:, k : k + 1], 1)[:, 0]
         lists = take(counts, 0)
         which = np.repeat(np.arange(len(rows)), lists)
-        posting = np.arange(lists.sum()) - np.repeat(np.cumsum(lists) - lists, lists) + np.repeat(self.firsts[take(at, 0)], lists)
-        starts = self.positions[posting] - rarest[which, 0]
-        shift = np.zeros(len(starts), np.int64)
-        keep = starts >= 0
-        which, starts, shift = which[keep], starts[keep], shift[keep]
+        posting = self.positions[np.arange(lists.sum()) - np.repeat(np.cumsum(lists) - lists, lists) + np.repeat(self.firsts[take(at, 0)], lists)]
+        shifts = np.arange(-slack, slack + 1)
+        starts = (posting - rarest[which, 0])[:, None] + shifts
+        which, posting, starts = np.repeat(which, len(shifts)), np.repeat(posting, len(shifts)), starts.ravel()
         for k in range(1, phrases.shape[1]):
-            want = (take(at, k)[which] << 36) | (starts + rarest[which, k])
-            after = np.searchsorted(self.keys, want)
-            off = np.abs(self.keys[np.minimum(after, len(self.keys) - 1)] - want)
-            if slack:
-                off = np.minimum(off, np.abs(want - self.keys[np.maximum(after - 1, 0)]))
-            keep = off <= slack
-            which, starts, shift = which[keep], starts[keep], np.maximum(shift, off)[keep]
-        return rows[which], starts, shift
+            want = (take(at, k)[which] << 36) + starts + rarest[which, k] - slack
+            off = self.keys[np.minimum(np.searchsorted(self.keys, want), len(self.keys) - 1)] - want
+            keep = (off >= 0) & (off <= 2 * slack)
+            which, posting, starts = which[keep], posting[keep], starts[keep]
+        return rows[which], np.searchsorted(self.starts, posting, "right") - 1, starts
 
 
 FOUND = "doc_id long, n_words long, n_hit long, hit_spans array<array<long>>, items array<string>, near_items array<string>, row string, place long"
@@ -118,19 +117,23 @@ def _finder(phrases: Phrases, slack: int) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, starts = batch.column(0)[row].as_py(), np.array(batch.column(1)[row].as_py(), np.int64)
-                postings = Postings(*(batch.column(i)[row].as_py() for i in (2, 3, 4)))
+                gap = max(phrases.by_length, default=0) + 2 * slack if slack else 0
+                postings = Postings(starts, *(batch.column(i)[row].as_py() for i in (2, 3, 4)), gap)
                 edges = np.zeros(starts[-1] + 1, np.int64)
                 exact: dict[int, set[str]] = {}
                 near: dict[int, set[str]] = {}
                 for size, (matrix, owners) in phrases.by_length.items():
-                    which, at, shift = postings.find(matrix, slack)
-                    of = np.searchsorted(starts, at, "right") - 1
-                    inside = at + size <= starts[of + 1] if len(at) else np.zeros(0, bool)
-                    for w, d, s in zip(which[inside].tolist(), of[inside].tolist(), shift[inside].tolist()):
-                        (near if s else exact).setdefault(d, set()).update(owners[w])
-                    hit = at[inside & (shift == 0)]
-                    np.add.at(edges, hit, 1)
-                    np.add.at(edges, hit + size, -1)
+                    which, of, at = postings.find(matrix)
+                    at = at - gap * of
+                    inside = (at >= starts[of]) & (at + size <= starts[of + 1])
+                    for w, d in zip(which[inside].tolist(), of[inside].tolist()):
+                        exact.setdefault(d, set()).update(owners[w])
+                    np.add.at(edges, at[inside], 1)
+                    np.add.at(edges, at[inside] + size, -1)
+                    if slack:
+                        which, of, _ = postings.find(matrix, slack)
+                        for w, d in np.unique(np.stack([which, of], 1), axis=0).tolist():
+                            near.setdefault(d, set()).update(owners[w])
                 covered = np.concatenate([[0], np.cumsum(np.cumsum(edges)[:-1] > 0)])
                 spans = [[] for _ in ids]
                 for d in exact:

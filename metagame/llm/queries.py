@@ -68,10 +68,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document how many of its words stand in passages of test items, and which items those are."""
-    found = phrase_index.search_all(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    """For every document how many of its words stand in passages of test items, and which items those are.
+
+    near_items are further items of which a passage stands there with words up to one place away, as after an inserted word.
+    """
+    found = phrase_index.search_all(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), slack=1)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "hit_spans")
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "hit_spans", "near_items")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

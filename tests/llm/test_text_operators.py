@@ -118,7 +118,16 @@ def test_long_items_are_searched_in_bounded_blocks(spark, monkeypatch):
 def test_near_phrases_allow_shifted_words(spark):
     docs = table(spark, ["one two three four five", "one two and three four five", "five four three two one"])
     got = {r["doc_id"]: (r["items"], r["near_items"]) for r in phrase_index.search(phrase_index.build_index(docs), [("p", "one two three four five")], slack=1).collect()}
-    assert got == {0: (["p"], []), 1: ([], ["p"]), 2: ([], [])} or got[0] == (["p"], []) and got[2] == ([], [])
+    assert got == {0: (["p"], []), 1: ([], ["p"]), 2: ([], [])}
+
+
+def test_near_passages_do_not_depend_on_other_documents(spark, tmp_path):
+    # whichever word is the rarest, an inserted word on each side is found; words of the next document don't count
+    docs = ["one x two y three", "one two", "three", "one one two two", "three three one", "one two three", "one x y z two three"]
+    for name, rows, schema in (("documents", list(enumerate(docs)), TEXTS), ("benchmark", [("p", "one two three")], "item_id string, text string")):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["doc_id"]: (r["n_hit"], r["near_items"]) for r in queries.benchmark_passages(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, ["p"]), 1: (0, []), 2: (0, []), 3: (0, []), 4: (0, []), 5: (3, []), 6: (0, [])}
 
 
 def test_token_counts_equal_the_library(spark, texts):
