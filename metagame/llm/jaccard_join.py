@@ -1,9 +1,11 @@
 """Link documents whose sets of word shingles are alike, and find the groups that the links make.
 
-The method is vertical partitioning (Rong et al., "Fast and Scalable Distributed Set Similarity Joins
-for Big Data Analytics", ICDE 2017): the order of all shingles is cut into fragments, each fragment
-counts on its own how many of its shingles documents share, and a pair's overlap is the sum over the
-fragments. Three things keep that small, and none of them loses a link:
+Shingles are partitioned vertically, as by Rong et al. ("Fast and Scalable Distributed Set Similarity
+Joins for Big Data Analytics", ICDE 2017): the order of all shingles is cut into fragments, and each
+fragment finds on its own which of its shingles stand in the same documents. Unlike there, fragments don't
+count overlaps pair by pair: that takes a row for each pair that shares any shingle, which grows with the
+square of a common shingle's documents. Pairs come from a prefix filter instead, and each is verified
+exactly on both whole sets. Three things keep that small, and none of them loses a link:
 
 * Equal sets are one set, however many copies there are.
 * Shingles that stand in the same documents are counted as one class with a weight. Most documents share
