@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import jaccard_join, language, mixture, phrase_index, sharding, token_counts, token_store, toxicity, url_filter
+from metagame.llm import jaccard_join, language, license_scan, mixture, phrase_index, sharding, token_counts, token_store, toxicity, url_filter
 from metagame.llm.batches import remainder_of
 from metagame.session import prepare
 from metagame.sources.tables import read_table
@@ -23,6 +23,27 @@ CONTEXT = 2048
 """Tokens that fit a model's context."""
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 """Host, path and verdict of the listed URLs."""
+LICENSE_NAMES = [
+    license_scan.Template("gpl", "gnu general public license"),
+    license_scan.Template("apache", "apache license"),
+    license_scan.Template("cc-by", "cc by"),
+    license_scan.Template("mit", "mit license"),
+]
+"""The names of licenses that texts are searched for."""
+LICENSE_NOTICES = [
+    license_scan.Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    license_scan.Template("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    license_scan.Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    license_scan.Template("cc-by-nc", "CC BY-NC"),
+    license_scan.Template("cc-by-nd", "CC BY-ND"),
+    license_scan.Template("cc-by-sa", "CC BY-SA"),
+    license_scan.Template("gpl-3.0", "GNU General Public License, version 3"),
+    license_scan.Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    license_scan.Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    license_scan.Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    license_scan.Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+]
+"""Notices that put a text under a license, with the label each one stands for."""
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the byte-level tokenizer splits texts before merging."""
 
@@ -112,3 +133,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     learnt = language.learn(documents.where(remainder_of("doc_id", 4) != 2))
     return (documents.select("doc_id", (remainder_of("doc_id", 4) == 2).alias("held_out"), language.language("text", learnt).alias("_found"))
             .select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"), F.col("_found.shares").alias("shares")))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or is put under, where their names stand, and how like a template the best passage is."""
+    found = license_scan.scan(_table(spark, folder, "documents").select("doc_id", "text"), LICENSE_NAMES + LICENSE_NOTICES)
+    names = F.filter("spans", lambda span: span["template"] < len(LICENSE_NAMES))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    return (found.withColumn("names", names)
+            .select("doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min("names.first").alias("first_word"), F.array_max("names.first").alias("last_word"),
+                    labels(F.col("names")).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                    F.coalesce(F.array_max("spans.likeness"), F.lit(0.0)).alias("score"), "spans"))
