@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted start-time form: ISO-8601 with a literal ".000Z" suffix.
-START_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.000Z$"
+START_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.000Z\z"
 START_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'.000Z'"
 
 
@@ -32,7 +32,7 @@ def valid_start_time(date: Column | str) -> Column:
 def all_digits_to_int(text: Column | str) -> Column:
     """The integer of a text made only of ASCII digits, else NULL (also on overflow)."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def winner(player1: Column | str, score1: Column | str,

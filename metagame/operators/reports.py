@@ -65,8 +65,9 @@ def popular_decks(results: DataFrame, seasons: Sequence[str] | None = None,
     rows = _in_seasons(complete_results(results), seasons)
     per = (rows.groupBy("deck", "season")
            .agg(_mean_rate().alias("avg_win_rate"),
-                F.sum("n_matches").cast("long").alias("total_matches")))
-    total = rows.agg(F.sum("n_matches").alias("_total"))
+                F.sum("n_matches").cast("long").alias("total_matches"))
+           .checkpoint())  # read twice, and far smaller than the results
+    total = per.agg(F.sum("total_matches").alias("_total"))
     return (per.crossJoin(F.broadcast(total))
             .where(F.col("total_matches") > F.lit(share) * F.col("_total"))
             .drop("_total"))

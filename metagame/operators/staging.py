@@ -91,7 +91,7 @@ def document_rejects(docs: DataFrame) -> DataFrame:
         F.explode(F.array(
             F.when(parse_start_time("date").isNull(), F.lit("bad_date")),
             F.when(all_digits_to_int("nb_players").isNull()
-                   & ~F.coalesce(F.col("nb_players").rlike("^[0-9]+$"), F.lit(False)),
+                   & ~F.coalesce(F.col("nb_players").rlike(r"^[0-9]+\z"), F.lit(False)),
                    F.lit("bad_player_count")))).alias("reason"),
         F.lit(None).cast("int").alias("item"))
     m = _match_elements(docs)

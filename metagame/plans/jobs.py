@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import approx, comparisons, graph, insights, learning, pages, privacy, ratings, reports, staging
+from metagame.operators import approx, comparisons, graph, insights, learning, matchups, pages, privacy, ratings, reports, staging, strict
 from metagame.plans.dataset import Dataset, StoredTables
 from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
@@ -77,6 +77,29 @@ def document_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
                        "document_rejects")
 
 
+def strict_document_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load tournaments, deck cards and matches from faultless deliveries only, and report every fault of the others.
+
+    A tournament has the rows of its last faultless delivery. The three tables are written first and then named
+    together in one ``loads`` row, so readers (``strict_tables``) see a delivery in all of them or in none.
+    """
+    ds = Dataset(spark, base_dir)
+    checked = strict.checked_deliveries(ds.docs).checkpoint()
+    summary = strict.load_summary(checked).checkpoint()
+    accepted = ds.of_documents(ds.docs.join(summary.select("source_file"), "source_file", "left_semi"))
+    root = f"{warehouse_dir(spark)}/strict/{_dataset_tag(base_dir)}"
+    write_snapshot(strict.refused_deliveries(checked), root, "refused_deliveries")
+    paths = {name: write_snapshot(getattr(accepted, name), root, name) for name in ("tournaments", "deck_cards", "matches")}
+    write_snapshot(spark.createDataFrame([tuple(paths.values())], [*paths]).coalesce(1), root, "loads")
+    return summary
+
+
+def strict_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The tables that the last complete strict load of a dataset wrote, by name; none before the first one."""
+    load = latest_snapshot(spark, f"{warehouse_dir(spark)}/strict/{_dataset_tag(base_dir)}", "loads")
+    return {} if load is None else {name: spark.read.parquet(path) for name, path in load.first().asDict().items()}
+
+
 def card_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the Pokémon card catalog parsed from card pages."""
     return write_table(spark, Dataset(spark, base_dir).catalog, "card_catalog")
@@ -347,6 +370,20 @@ def counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20) ->
     return insights.counter_picks(ds.matches, ds.player_decks, ds.seasons, min_matches)
 
 
+def deck_matchup_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and strengths of each season's popular decks against each other."""
+    ds = Dataset(spark, base_dir)
+    pairs = insights.counter_picks(ds.matches, ds.player_decks, ds.seasons, min_matches=1).checkpoint()
+    return matchups.deck_matchup_matrix(pairs, matchups.season_popular_decks(ds.deck_results), matchups.paired_strengths(pairs))
+
+
+def best_deck_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which decks to bring to a season's tournaments: scores against the field, and the mix that no deck beats."""
+    ds = Dataset(spark, base_dir)
+    pairs = insights.counter_picks(ds.matches, ds.player_decks, ds.seasons, min_matches=1)
+    return matchups.best_deck_mix(pairs, matchups.season_popular_decks(ds.deck_results), insights.deck_popularity_share(ds.player_decks, ds.seasons))
+
+
 def card_counter_picks(spark: SparkSession, base_dir: str, min_matches: int = 20) -> DataFrame:
     """Card against deck records per season."""
     ds = Dataset(spark, base_dir)
