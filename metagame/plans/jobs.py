@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import approx, comparisons, graph, insights, learning, matchups, pages, privacy, ratings, reports, staging, strict
+from metagame.operators import approx, comparisons, graph, insights, learning, matchups, pages, privacy, ratings, register, reports, staging, strict
 from metagame.plans.dataset import Dataset, StoredTables
 from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
@@ -100,6 +100,11 @@ def strict_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {} if load is None else {name: spark.read.parquet(path) for name, path in load.first().asDict().items()}
 
 
+def deck_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the decks of all deliveries to the dataset's lasting deck register, month by month."""
+    return register.register_all(Dataset(spark, base_dir).docs, f"{warehouse_dir(spark)}/deck_register/{_dataset_tag(base_dir)}")
+
+
 def card_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the Pokémon card catalog parsed from card pages."""
     return write_table(spark, Dataset(spark, base_dir).catalog, "card_catalog")
