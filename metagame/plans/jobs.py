@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from metagame.operators import catalog as cat
 from metagame.operators import documents as docs_ops
-from metagame.operators import approx, comparisons, graph, insights, learning, matchups, pages, privacy, ratings, register, reports, staging, strict
+from metagame.operators import approx, comparisons, graph, history, insights, learning, matchups, packages, pages, privacy, ratings, register, reports, season_counts, staging, strict, timeline
 from metagame.plans.dataset import Dataset, StoredTables
 from metagame.session import prepare, storage_root, warehouse_dir
 from metagame.streaming import jobs as stream_jobs
@@ -121,6 +121,13 @@ def deck_results_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                        partition_by=["season"])
 
 
+def deck_results_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every past state of the deck results mart: each row with the period in which it held."""
+    versions = Dataset(spark, base_dir)
+    versions.docs = history.delivered_versions(versions.docs)
+    return write_table(spark, history.deck_results_history(versions.docs, versions.deck_results), "deck_results_history")
+
+
 # Staged views ------------------------------------------------------------------------------
 
 def player_decks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,6 +370,25 @@ def card_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.card_trend(ds.named_decks, ds.player_records, ds.seasons)
 
 
+def card_timeline(spark: SparkSession, base_dir: str, penalty: float = 10) -> DataFrame:
+    """Card usage and win rate day by day, with the days on which usage turned to a new level."""
+    ds = Dataset(spark, base_dir)
+    return timeline.card_timeline(ds.named_decks, ds.player_records, ds.tournaments, penalty)
+
+
+def card_packages(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Groups of three and more cards played together in each season, and how their decks do."""
+    ds = Dataset(spark, base_dir)
+    return packages.card_packages(ds.named_decks, ds.player_records, ds.seasons, min_share)
+
+
+def season_choice_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline counts of every choice of seasons, answered from one stored summary per season."""
+    ds = Dataset(spark, base_dir)
+    stored = write_table(spark, season_counts.season_summaries(ds.named_decks, ds.seasons), f"season_summaries/{_dataset_tag(base_dir)}")
+    return season_counts.season_choice_counts(stored)
+
+
 def card_synergy(spark: SparkSession, base_dir: str, min_support: int = 20) -> DataFrame:
     """Card pairs played together."""
     ds = Dataset(spark, base_dir)
