@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from metagame.sources.documents import read_documents
-from metagame.sources.pages import read_html_pages
+from metagame.sources.pages import read_page_folder, write_page_folder
 
 
 def test_html_pages_are_read_whole_with_their_keys(spark):
@@ -19,11 +19,36 @@ def test_html_pages_are_read_whole_with_their_keys(spark):
         f.write("<html>two</html>")
     with open(os.path.join(folder, "cache/notes.txt"), "w") as f:
         f.write("not a page")
-    got = {r.page_key: r.html for r in read_html_pages(spark, folder).collect()}
+    got = {r.page_key: r.html for r in read_page_folder(spark, folder).collect()}
     assert got == {"cache/tournament/abc/player/x1/decklist": "<html>\n<p>one</p>\n</html>",
                    "cache/tournament/abc/standings": "<html>two</html>"}
 
 
+def test_a_saved_page_is_one_file_with_just_its_html(spark):
+    folder = tempfile.mkdtemp(prefix="saved-")
+    # Made-up pages: an empty part in a key, a key below another one, an empty, a missing and a very long page.
+    pages = {"https//play/a": "<p>\r\n é", "https//play/a/b": "", "/c/": None, "long": "<i>x</i>" * 500_000}
+    rows = [*pages.items(), (None, "no key")]
+    table = spark.createDataFrame(rows, "page_key string, html string").repartition(3)
+    write_page_folder(table, folder)
+    write_page_folder(table.where("page_key = 'long'"), folder)  # saving a page again replaces it
+    files = {os.path.relpath(os.path.join(at, name), folder) for at, _, names in os.walk(folder) for name in names}
+    assert files == {"https/%/play/a.html", "https/%/play/a/b.html", "%/c/%.html", "long.html"}
+    with open(os.path.join(folder, "https/%/play/a.html"), "rb") as f:
+        assert f.read() == "<p>\r\n é".encode()
+    assert {r.page_key: r.html for r in read_page_folder(spark, folder).collect()} == {k: v or "" for k, v in pages.items()}
+    assert read_page_folder(spark, tempfile.mkdtemp(prefix="empty-")).count() == 0
+
+
+def test_many_folders_are_read_in_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="wide-")
+    keys = {f"t/{i}/{page}" for i in range(300) for page in ("standings", "player/x/decklist")} | {"t/list"}
+    write_page_folder(spark.createDataFrame([(k, k) for k in keys], "page_key string, html string"), folder)
+    saved = read_page_folder(spark, folder)
+    assert saved.rdd.getNumPartitions() > 100
+    assert sorted(map(tuple, saved.collect())) == sorted((k, k) for k in keys)
+
+
 def test_documents_read_from_indented_files_and_lines(spark):
     # A made-up document with a null field, a missing placing and an empty decklist.
     doc = {"id": "t1", "name": "Cup", "date": "2025-01-01T10:00:00.000Z", "organizer": "Org",
