@@ -2,10 +2,11 @@
 
 Shingles are partitioned vertically, as by Rong et al. ("Fast and Scalable Distributed Set Similarity
 Joins for Big Data Analytics", ICDE 2017): the order of all shingles is cut into fragments, and each
-fragment finds on its own which of its shingles stand in the same documents. Unlike there, fragments don't
-count overlaps pair by pair: that takes a row for each pair that shares any shingle, which grows with the
-square of a common shingle's documents. Pairs come from a prefix filter instead, and each is verified
-exactly on both whole sets. Three things keep that small, and none of them loses a link:
+fragment finds on its own which of its shingles stand in the same documents. The classes of shingles that
+this gives are cut into PARTS again; each part counts the overlap of a pair on its own, and a pair's partial
+overlaps are summed. Only pairs that a prefix filter leaves are counted, as all pairs that share any shingle
+grow with the square of a common shingle's documents. Three things keep that small, and none of them loses a
+link:
 
 * Equal sets are one set, however many copies there are.
 * Shingles that stand in the same documents are counted as one class with a weight. Most documents share
@@ -36,6 +37,10 @@ COMMON = 200
 """A shingle is common if more than one in COMMON documents has it. There are at most COMMON times as many as a set has on average."""
 LONG = 64
 """Sets of a list from which on they are compared in blocks; pairs of shorter lists grow with the lists' total length."""
+PARTS = 4
+"""Parts of the order of all classes, in each of which a pair's overlap is counted on its own."""
+HELD = 1 << 20
+"""Shingles whose counts a task holds while it looks for common ones."""
 BLOCK, COLUMNS = 256, 8_192
 """Sets of a block, and classes of a matrix: partial overlaps over so many classes are added up."""
 
@@ -52,20 +57,53 @@ def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return flat, offsets, mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64)).view(np.int64)
 
 
+class _Frequent:
+    """Counts of the most frequent of many shingles in bounded memory (Misra and Gries): each is short by a HELDth of all shingles at most."""
+
+    def __init__(self) -> None:
+        self.values, self.counts, self.new, self.waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+    def add(self, shingles: np.ndarray) -> None:
+        self.new.append(shingles)
+        self.waiting += len(shingles)
+        if self.waiting >= HELD:
+            self.settle()
+
+    def settle(self) -> None:
+        """Count what was added since the last time, and take from all counts what brings their number back to HELD."""
+        values = np.concatenate([self.values, *self.new])
+        weights = np.concatenate([self.counts, np.ones(self.waiting, np.int64)])
+        order = np.argsort(values, kind="stable")
+        values, weights = values[order], weights[order]
+        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
+        self.values, self.counts = values[first], np.add.reduceat(weights, first) if len(first) else weights
+        if len(first) > HELD:
+            less = np.partition(self.counts, -HELD - 1)[-HELD - 1]
+            kept = self.counts > less
+            self.values, self.counts = self.values[kept], self.counts[kept] - less
+        self.new, self.waiting = [], 0
+
+
 def _described(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_id, and, once a batch, the shingles that many of its documents have."""
+    """doc_id, n_shingles, set_id, and, once a task, the shingles that many of its documents have."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, texts, last = _Frequent(), 0, None
+        found = pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())]))
+        rows = lambda columns, common: pa.RecordBatch.from_arrays(
+            [*columns, pa.array([common] + [[]] * (len(columns[0]) - 1), found)], names=["doc_id", "n_shingles", "set_id", "common"])
         for batch in batches:
             for a, b in pieces(batch.column(1)):
                 shingles, offsets, ids = _sets(batch.column(1)[a:b], words)
-                value, count = np.unique(shingles, return_counts=True)
-                often = count > max(4, (b - a) // COMMON)
-                common = [list(zip(value[often].view(np.int64).tolist(), count[often].tolist()))] + [[]] * (b - a - 1)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[a:b], pa.array(np.diff(offsets)), pa.array(ids),
-                    pa.array([[{"shingle": s, "n": n} for s, n in row] for row in common], pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())])))],
-                    names=["doc_id", "n_shingles", "set_id", "common"])
+                frequent.add(shingles)
+                texts += b - a
+                if last:
+                    yield rows(last, [])
+                last = batch.column(0)[a:b], pa.array(np.diff(offsets)), pa.array(ids)
+        if last:
+            frequent.settle()
+            often = frequent.counts > max(4, texts // COMMON)
+            yield rows(last, [{"shingle": s, "n": n} for s, n in zip(frequent.values[often].view(np.int64).tolist(), frequent.counts[often].tolist())])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, common array<struct<shingle: long, n: long>>")
@@ -141,23 +179,41 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kind[chosen]))], names=["set_id", "n", "classes", "weights", "prefix"])
 
 
-def _linked(n: pa.Array, classes: pa.Array, weights: pa.Array, other_n: pa.Array, other_classes: pa.Array, other_weights: pa.Array) -> pa.Array:
-    """Whether two sets have an overlap of three quarters of their union: 4 i >= 3 (n + m - i)."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the classes of sets, rows of set_id, n, classes, weights, at the same PARTS - 1 places of their order."""
+    places = np.array([-(2**63) + i * (2**64 // PARTS) for i in range(1, PARTS)], np.int64)
+    for batch in batches:
+        rows = []
+        for own, n, classes, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            cuts = [0, *np.searchsorted(np.frombuffer(classes, np.int64), places).tolist(), len(classes) // 8]
+            rows += [(own, n, part, classes[8 * a : 8 * b], weights[4 * a : 4 * b]) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                                         names=["set_id", "n", "part", "classes", "weights"])
+
+
+def _overlap(classes: pa.Array, weights: pa.Array, other_classes: pa.Array) -> pa.Array:
+    """How many shingles two sets share in one part."""
     out = []
-    for a, b, w, m, c, v in zip(*(x.to_pylist() for x in (n, classes, weights, other_n, other_classes, other_weights))):
-        x, y = np.frombuffer(b, np.int64), np.frombuffer(c, np.int64)
+    for a, w, b in zip(*(column.to_pylist() for column in (classes, weights, other_classes))):
+        x, y, weight = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), np.frombuffer(w, np.int32)
         if len(x) > len(y):
-            x, y, w = y, x, v
-        at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-        out.append(bool(7 * int(np.frombuffer(w, np.int32)[y[at] == x].sum()) >= 3 * (a + m)))
-    return pa.array(out, pa.bool_())
+            at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+            out.append(int(weight[at[x[at] == y]].sum()))
+        else:
+            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+            out.append(int(weight[y[at] == x].sum()))
+    return pa.array(out, pa.int64())
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (u, v) of sets that are alike."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "classes", "weights")))
-    return (pairs.join(side("u"), "u").join(side("v"), "v")
-            .where(F.arrow_udf(_linked, "boolean")("u_n", "u_classes", "u_weights", "v_n", "v_classes", "v_weights")).select("u", "v"))
+    """Those of the distinct pairs (u, v) of sets that are alike: their overlap i is three quarters of their union, 4 i >= 3 (n + m - i)."""
+    parts = sets.select("set_id", "n", "classes", "weights").mapInArrow(_parts, "set_id long, n long, part int, classes binary, weights binary")
+    u = parts.select(F.col("set_id").alias("u"), F.col("n").alias("u_n"), "part", F.col("classes").alias("u_classes"), "weights")
+    v = parts.select(F.col("set_id").alias("v"), F.col("n").alias("v_n"), "part", F.col("classes").alias("v_classes"))
+    return (pairs.join(u, "u").join(v, ["v", "part"])
+            .select("u", "v", "u_n", "v_n", F.arrow_udf(_overlap, "long")("u_classes", "weights", "v_classes").alias("overlap"))
+            .groupBy("u", "v").agg(F.sum("overlap").alias("overlap"), (F.first("u_n") + F.first("v_n")).alias("both"))
+            .where("7 * overlap >= 3 * both").select("u", "v"))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:

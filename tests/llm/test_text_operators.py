@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -67,6 +67,15 @@ def test_similar_groups_equal_all_pairs(spark, texts, monkeypatch, long, block):
     assert len(set(group)) < len(texts) - 20
 
 
+def test_a_line_of_many_long_texts_is_common(spark):
+    # Made-up texts of 600 KB, of which a few are handled at once, with one line in common.
+    line = "all of these long texts share this one line"
+    own = [" ".join([line, *(f"w{i}x{j}" for j in range(60_000))]) for i in range(24)]
+    found = jaccard_join._described(spark.createDataFrame(list(enumerate(own)), TEXTS).coalesce(1), 5)
+    common = [c for r in found.collect() for c in r["common"]]
+    assert found.count() == 24 and len(common) == 5 and all(c["n"] >= 5 for c in common)
+
+
 def test_passages_equal_a_scan(spark, texts):
     items = [("i1", texts[20]), ("i2", "sun, sea"), ("i3", None), ("i1", texts[20]), ("i4", "  "), ("i5", (texts[30] or "") + " never seen")]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -159,6 +168,15 @@ def test_shards_are_even_and_hold_the_mixture(spark):
     assert sharding.interleaved_shards(docs.limit(0), 8).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    # Made-up sources: one of 800 documents without ids, and 800 of one document each.
+    rows = [(None, "large", i) for i in range(800)] + [(i, f"s{i}", i) for i in range(800)]
+    got = sharding.interleaved_shards(spark.createDataFrame(rows, "doc_id long, source string, rank long"), 8).collect()
+    assert sorted((r["source"], r["rank"]) for r in got) == sorted((r[1], r[2]) for r in rows)
+    large = Counter(r["shard"] for r in got if r["source"] == "large")
+    assert len(large) == 8 and all(70 <= n <= 130 for n in large.values())
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixture.weighted_targets({"a": 100, "b": 100, "c": 100}) == {"a": 50.0, "b": 100.0, "c": 150.0}
     got = mixture.weighted_targets({"a": 300, "b": 10, None: 1})
@@ -171,6 +189,10 @@ def test_flow_repeats_as_little_as_possible():
     got = mixture.words_by_pattern({("x",): 100, ("y",): 100, ("x", "y"): 100}, {"x": 200, "y": 100})
     assert got == {("x",): 100, ("y",): 100, ("x", "y"): 100}
     assert mixture.words_by_pattern({("x",): 10}, {"x": 100}) == {("x",): 30}
+    # ten thousand sources that share nothing, beside two that do
+    many = {(f"s{i}",): i for i in range(10_000)} | {("x",): 100, ("x", "y"): 50}
+    got = mixture.words_by_pattern(many, {f"s{i}": 2 * i for i in range(10_000)} | {"x": 100, "y": 50})
+    assert all(got[f"s{i}",] == 2 * i for i in range(10_000)) and (got["x",], got["x", "y"]) == (100, 50)
 
 
 def test_mixture_meets_targets_and_repeats(spark):
