@@ -9,12 +9,12 @@ are then taken in a seeded order.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metagame.llm.ordering import hash_bucket, running_total
+from metagame.llm.ordering import hash_bucket, running_total, shuffled
 
 MAX_REPEATS = 3
 
@@ -72,12 +72,20 @@ def cheapest_flow(arcs: list[tuple[object, object, int, int]], start: object, en
 
 
 def words_by_pattern(patterns: dict[tuple, int], targets: dict, repeats: int = MAX_REPEATS) -> dict[tuple, int]:
-    """How many words each pattern (a tuple of sources) gives, repeats counted, to bring the sources to their targets."""
+    """How many words each pattern (a tuple of sources) gives, repeats counted, to bring the sources to their targets.
+
+    A source whose documents belong to no other needs no search: it gives what its target wants. Only patterns
+    that share sources compete for them.
+    """
+    patterns_of = Counter(s for p in patterns for s in p)
+    alone = {p: min(round(targets[p[0]]), repeats * size) for p, size in patterns.items() if len(p) == 1 and patterns_of[p[0]] == 1 and p[0] in targets}
+    patterns = {p: size for p, size in patterns.items() if p not in alone}
+    targets = {s: target for s, target in targets.items() if s in patterns_of and (s,) not in alone}
     arcs = [("all", ("pattern", p), size, level * level) for p, size in patterns.items() for level in range(repeats)]
     arcs += [(("pattern", p), ("source", s), repeats * size, 0) for p, size in patterns.items() for s in p]
     arcs += [(("source", s), "mix", round(target), 0) for s, target in targets.items()]
     flows = cheapest_flow(arcs, "all", "mix")
-    return {p: sum(flows[i * repeats : (i + 1) * repeats]) for i, p in enumerate(patterns)}
+    return alone | {p: sum(flows[i * repeats : (i + 1) * repeats]) for i, p in enumerate(patterns)}
 
 
 def mix(documents: DataFrame, targets: dict, repeats: int = MAX_REPEATS, key: str = "doc_id", seed: int = 5) -> DataFrame:
@@ -86,14 +94,14 @@ def mix(documents: DataFrame, targets: dict, repeats: int = MAX_REPEATS, key: st
     targets: words wanted by source. A pattern's words come to its flow up to half a document. Empty
     documents are taken as often as all of their pattern are. The same documents give the same mixture.
     """
-    keyed = documents.drop("times_taken").withColumn("_pattern", F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("of")), {"ignoreNullFields": "false"}))
-    sizes = keyed.groupBy("_pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    rows = documents.drop("times_taken")
+    pattern = F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("of")), {"ignoreNullFields": "false"})
+    keyed = rows.select(F.struct("*").alias("row"), pattern.alias("pattern"), "sources", "size", shuffled(rows, seed).alias("order"), F.col(key).alias("key"))
+    sizes = keyed.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     flows = words_by_pattern({tuple(dict.fromkeys(r["sources"])): r["size"] for r in sizes}, targets, repeats) if sizes else {}
-    wanted = [(r["_pattern"], *divmod(flows[tuple(dict.fromkeys(r["sources"]))], max(1, r["size"]))) for r in sizes]
-    plan = documents.sparkSession.createDataFrame(wanted, "_pattern string, _whole long, _rest long")
-    ranked = running_total(keyed.withColumn("_shuffled", F.xxhash64(F.lit(seed), key)), "_pattern",
-                           hash_bucket(F.col("_shuffled"), sum(r["n"] for r in sizes)), ["_shuffled", key, "size"], F.col("size"), "_before", "_size")
-    once_more = (F.col("_before") + F.col("size") / 2 < F.col("_rest")).cast("int")
-    return (ranked.join(F.broadcast(plan), "_pattern")  # one row for each pattern
-            .withColumn("times_taken", (F.col("_whole") + once_more).cast("int"))
-            .drop("_pattern", "_shuffled", "_before", "_size", "_whole", "_rest"))
+    wanted = [(r["pattern"], *divmod(flows[tuple(dict.fromkeys(r["sources"]))], max(1, r["size"]))) for r in sizes]
+    plan = documents.sparkSession.createDataFrame(wanted, "pattern string, whole long, rest long")
+    ranked = running_total(keyed.drop("sources"), "pattern", hash_bucket(F.col("order"), sum(r["n"] for r in sizes)), ["order", "key"], F.col("size"), "before", "of")
+    once_more = (F.col("before") + F.col("size") / 2 < F.col("rest")).cast("int")
+    return (ranked.join(F.broadcast(plan), "pattern")  # one row for each pattern
+            .select("row.*", (F.col("whole") + once_more).cast("int").alias("times_taken")))

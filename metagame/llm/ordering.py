@@ -9,6 +9,11 @@ BUCKET_ROWS = 1_024
 """Rows that one bucket, the unit that a single task sorts, holds on average."""
 
 
+def shuffled(rows: DataFrame, seed: int) -> Column:
+    """A hash of all that a row holds, maps and variants apart, so that rows with one id or none are spread as well."""
+    return F.xxhash64(F.lit(seed), *(rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def hash_bucket(order: Column, rows: int) -> Column:
     """A bucket number that rises with a uniform 64-bit hash; rows: how many rows the table has."""
     bits = max(0, (rows // BUCKET_ROWS).bit_length())
