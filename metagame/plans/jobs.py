@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 
@@ -474,7 +475,10 @@ def document_export(spark: SparkSession, base_dir: str, path: str | None = None)
 
 def _salt(spark: SparkSession, salt: str | None) -> str:
     """The given salt, or that of the session setting ``spark.metagame.salt``, which should be kept secret."""
-    return salt or spark.conf.get("spark.metagame.salt", "metagame")
+    salt = salt or spark.conf.get("spark.metagame.salt", None)
+    if not salt:
+        warnings.warn("spark.metagame.salt is not set: handles hashed with the public default can be found by trying names", stacklevel=3)
+    return salt or "metagame"
 
 
 def pseudonymize_players(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:

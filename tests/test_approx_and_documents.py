@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import warnings
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from metagame.operators.decks import player_decks, player_records
 from metagame.plans import jobs
 from metagame.plans.dataset import Dataset
 from metagame.plans.reference import reference_sql
+from tests import small_case
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -101,6 +104,17 @@ def test_pseudonyms_keep_every_aggregate(spark, small_dataset):
                      player_decks(ds.deck_cards).select("tournament_id", "deck").collect(), "decks")
 
 
+def test_handles_are_hashed_with_the_salt_and_a_missing_one_is_told(spark, scratch_dir):
+    folder = small_case.write(spark, f"{scratch_dir}/salted-tables")
+    plain = {r.player1 for r in jobs.stage_matches(spark, folder).collect()}
+    for salt, used in (("made-up-salt", "made-up-salt"), (None, "metagame")):
+        with warnings.catch_warnings(record=True) as told:
+            warnings.simplefilter("always")
+            got = {r.player1 for r in jobs.pseudonymize_players(spark, folder, salt).collect()}
+        assert got == {hashlib.sha256((used + p).encode()).hexdigest() for p in plain}
+        assert any("spark.metagame.salt" in str(w.message) for w in told) == (salt is None)
+
+
 def test_dashboard_refresh_equals_each_answer(spark, small_dataset):
     summary = {r.answer: r for r in jobs.metagame_dashboard(spark, small_dataset).collect()}
     for name in ("kpis", "season_options", "top_decks", "deck_season_points", "deck_trend",
