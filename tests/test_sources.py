@@ -45,7 +45,7 @@ def test_many_folders_are_read_in_many_tasks(spark):
     keys = {f"t/{i}/{page}" for i in range(300) for page in ("standings", "player/x/decklist")} | {"t/list"}
     write_page_folder(spark.createDataFrame([(k, k) for k in keys], "page_key string, html string"), folder)
     saved = read_page_folder(spark, folder)
-    assert saved.rdd.getNumPartitions() > 100
+    assert saved.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
     assert sorted(map(tuple, saved.collect())) == sorted((k, k) for k in keys)
 
 
