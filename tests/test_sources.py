@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
 
-from metagame.sources.documents import read_documents
+from metagame.schemas import DOCUMENT
+from metagame.sources.documents import read_documents, write_documents
 from metagame.sources.pages import read_page_folder, write_page_folder
 
 
@@ -69,3 +71,16 @@ def test_documents_read_from_indented_files_and_lines(spark):
     with open(os.path.join(lines, "part.json"), "w") as f:
         f.write(json.dumps(doc) + "\n")
     assert read_documents(spark, lines).first() == row
+
+
+def test_written_documents_are_gzipped_lines(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="written-"), "docs")
+    # A made-up document with null fields.
+    docs = spark.createDataFrame([("t1", "Cup", None, None, None, "4", [], None)], DOCUMENT)
+    write_documents(docs, folder)
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    lines = [line for name in files for line in gzip.open(os.path.join(folder, name), "rt")]
+    assert [json.loads(line) for line in lines] == [{"id": "t1", "name": "Cup", "date": None, "organizer": None, "format": None,
+                                                     "nb_players": "4", "players": [], "matches": None}]
+    assert read_documents(spark, folder).collect() == docs.collect()
