@@ -10,6 +10,7 @@ import tempfile
 from metagame.schemas import DOCUMENT
 from metagame.sources.documents import read_documents, write_documents
 from metagame.sources.pages import read_page_folder, write_page_folder
+from metagame.sources.snapshots import write_snapshot
 
 
 def test_html_pages_are_read_whole_with_their_keys(spark):
@@ -84,3 +85,10 @@ def test_written_documents_are_gzipped_lines(spark):
     assert [json.loads(line) for line in lines] == [{"id": "t1", "name": "Cup", "date": None, "organizer": None, "format": None,
                                                      "nb_players": "4", "players": [], "matches": None}]
     assert read_documents(spark, folder).collect() == docs.collect()
+
+
+def test_snapshots_hold_hashes_in_half_their_letters(spark):
+    hashes = spark.range(20_000).selectExpr("sha2(string(id), 256) AS h").coalesce(1)
+    folder = write_snapshot(hashes, tempfile.mkdtemp(prefix="hashes-"), "t")
+    size = sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder) if name.endswith(".parquet"))
+    assert size < 20_000 * 64 * 0.7
