@@ -120,6 +120,27 @@ def test_unconnected_tournaments_replay_in_groups_of_their_own(spark):
     assert groups[0] == groups[1] != groups[2] and len(of) == 8
 
 
+def test_each_chunk_has_groups_of_its_own(spark):
+    # Made-up matches: ann links t1 and t2 by being in both, but they lie in different chunks.
+    games = spark.createDataFrame([("t1", "ann", "ben", 0), ("t2", "ann", "cat", 1), ("t3", "cat", "dan", 1)], "tournament_id string, player1 string, player2 string, chunk long")
+    groups = ratings.replay_groups(games).groupBy("chunk", "component").count().collect()
+    assert sorted((r["chunk"], r["count"]) for r in groups) == [(0, 3), (1, 5)]
+
+
+def test_matches_rated_together_equal_those_rated_one_by_one():
+    # Made-up matches of few players, so that chains are long and some players meet themselves.
+    rng = np.random.default_rng(3)
+    sides, outcome = rng.integers(0, 7, (2, 300)), rng.integers(0, 3, 300) / 2
+    one_by_one, together = np.full(7, 1500.0), np.full(7, 1500.0)
+    after = ratings.elo_replay(*sides, outcome, together)
+    for a, b, s, seen in zip(*sides, outcome, after):
+        if a != b:
+            change = 32 * (s - 1 / (1 + 10 ** ((one_by_one[b] - one_by_one[a]) / 400)))
+            one_by_one[a], one_by_one[b] = one_by_one[a] + change, one_by_one[b] - change
+        assert np.allclose(seen, [one_by_one[a], one_by_one[b]], atol=1e-9)
+    assert np.allclose(together, one_by_one, atol=1e-9)
+
+
 def test_bradley_terry_recovers_known_strengths(spark):
     # Made-up head-to-head counts drawn from known strengths.
     rng = np.random.default_rng(5)
