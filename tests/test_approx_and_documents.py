@@ -9,7 +9,7 @@ import warnings
 from pyspark.sql import functions as F
 
 from metagame.operators import approx
-from metagame.operators.documents import current_documents_in_place, latest_documents, merge_latest
+from metagame.operators.documents import current_documents_in_place, first_deliveries_in_place, latest_documents, merge_latest
 from metagame.operators.privacy import pseudonymize_deck_cards, pseudonymize_matches
 from metagame.operators.decks import player_decks, player_records
 from metagame.plans import jobs
@@ -135,3 +135,14 @@ def test_documents_delivered_once_stay_in_place(spark):
     got = current_documents_in_place(docs)
     assert sorted(map(tuple, got.collect())) == sorted({*rows[1:]})
     assert all(r.place == before[r.id] for r in got.select("id", place).collect() if r.id.startswith("c"))
+
+
+def test_streams_leave_documents_delivered_once_in_place(spark):
+    # Made-up deliveries: a comes twice, the others once.
+    rows = [("a", "a.partial.json", 1), ("a", "a.json", 2)] + [(f"c{i}", f"c{i}.json", 1) for i in range(20)]
+    docs = spark.createDataFrame(rows, "id string, source_file string, received_at int").repartition(4).checkpoint()
+    place = F.spark_partition_id().alias("place")
+    before = {r.id: r.place for r in docs.select("id", place).collect()}
+    got = first_deliveries_in_place(docs)
+    assert sorted(map(tuple, got.collect())) == sorted({rows[0], *rows[2:]})
+    assert all(r.place == before[r.id] for r in got.select("id", place).collect() if r.id.startswith("c"))
