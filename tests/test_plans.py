@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from metagame.operators import staging
 from metagame.plans import jobs
 
 
@@ -30,3 +32,25 @@ def test_card_lookups_are_not_shuffled_on_the_card(spark, small_dataset):
 def test_document_scans_read_only_needed_columns(spark, small_dataset):
     plan = _plan(jobs.player_records(spark, small_dataset))
     assert "players" not in plan
+
+
+@pytest.mark.parametrize("name", ["stage_deck_cards", "stage_matches"])
+def test_documents_are_flattened_where_they_are_read(spark, name):
+    # Made-up documents, each delivered once, in four partitions.
+    deck = [("Trainer", "https://cards.example/cards/A1/1", "Red", 2)]
+    rows = [(f"t{i}", f"t{i}.json", i, [("ann", deck), ("ben", deck)], [([("ann", 2), ("ben", 1)],)]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "id string, source_file string, received_at int, players array<struct<id string, decklist array<struct<type string, url string, name string, count int>>>>,"
+                                       "matches array<struct<match_results array<struct<player_id string, score int>>>>").repartition(4).checkpoint()
+    place = F.spark_partition_id().alias("place")
+    before = {r.id: r.place for r in docs.select("id", place).collect()}
+    after = {r.tournament_id: r.place for r in getattr(staging, name)(docs).select("tournament_id", place).collect()}
+    assert after == before
+
+
+@pytest.mark.parametrize("name", ["counter_picks", "card_counter_picks"])
+def test_matches_meet_keys_of_decks(spark, small_dataset, name):
+    # Deck strings are long: what is moved to meet by tournament holds their keys instead.
+    lines = getattr(jobs, name)(spark, small_dataset)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    moved = [lines[i + 1] for i, line in enumerate(lines) if "RepartitionByExpression [tournament_id" in line]
+    assert any("md5" in row for row in moved)
+    assert all("md5" in row for row in moved if "array_join" in row)
