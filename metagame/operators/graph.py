@@ -92,14 +92,21 @@ def deletion_keys(decks: DataFrame) -> DataFrame:
 
 
 def near_duplicate_decks(deck_cards: DataFrame) -> DataFrame:
+    """``deck_families`` of the decks that decklist lines make."""
+    return deck_families(deck_items(deck_cards))
+
+
+def deck_families(player_decks: DataFrame) -> DataFrame:
     """Deck families: decks linked when their item multisets differ by at most 2 items.
 
+    ``player_decks`` has the deck string and its sorted items per player.
+
     One row per distinct deck: ``family`` (smallest deck string of its component),
     ``family_size`` (distinct decks in it) and ``n_players`` (player decks with this deck).
     """
-    per_player = deck_items(deck_cards)
-    decks = (per_player.groupBy("deck").agg(F.first("items").alias("items"),
-                                            F.count(F.lit(1)).alias("n_players"))
+    # Equal rows are counted first: that way no task sorts the decks of all players.
+    decks = (player_decks.groupBy("deck", "items").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("deck").agg(F.first("items").alias("items"), F.sum("n").alias("n_players"))
              .withColumn("deck_id", F.monotonically_increasing_id())
              .checkpoint())
     keys = deletion_keys(decks)
