@@ -127,6 +127,13 @@ def test_each_chunk_has_groups_of_its_own(spark):
     assert sorted((r["chunk"], r["count"]) for r in groups) == [(0, 3), (1, 5)]
 
 
+def test_players_never_share_a_number(spark):
+    # A made-up hash that tells players apart only from its third seed on.
+    weak = lambda seed, player: F.when(seed < 2, F.lit(7)).otherwise(F.xxhash64(seed, player))
+    numbered, seed = ratings.player_numbers(spark.createDataFrame([("ann",), ("ben",), ("cat",)], "player_id string"), weak)
+    assert seed == 2 and numbered.select("player").distinct().count() == 3
+
+
 def test_matches_rated_together_equal_those_rated_one_by_one():
     # Made-up matches of few players, so that chains are long and some players meet themselves.
     rng = np.random.default_rng(3)
