@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from metagame.operators import matchups
+from metagame.operators import insights, matchups
 from metagame.plans import jobs
+from metagame.plans.dataset import Dataset
 from tests import small_case
 from tests.small_case import D1, D2
 
@@ -54,3 +55,11 @@ def test_no_deck_beats_the_mix():
         scores = upper + np.tril(1 - upper.T, -1) + np.eye(n) / 2
         mix = matchups.unbeaten_mix(scores)
         assert mix.sum() == pytest.approx(1) and (mix >= 0).all() and (scores @ mix).max() <= 0.501
+
+
+def test_matchups_are_counted_by_deck_keys(spark, tmp_path):
+    ds = Dataset(spark, small_case.write(spark, str(tmp_path)))
+    keyed = insights.keyed_counter_picks(ds.matches, insights.by_deck_key(ds.player_decks), ds.seasons)
+    assert {len(key) for r in keyed.collect() for key in (r.pick, r.opponent)} == {16}
+    named = insights.name_decks(keyed, ds.player_decks, "pick", "opponent").select("season", "pick", "opponent", "n_matches")
+    assert {tuple(r) for r in named.collect()} == {tuple(r)[:4] for r in insights.counter_picks(ds.matches, ds.player_decks, ds.seasons, min_matches=1).collect()}
