@@ -63,3 +63,5 @@ def test_matchups_are_counted_by_deck_keys(spark, tmp_path):
     assert {len(key) for r in keyed.collect() for key in (r.pick, r.opponent)} == {16}
     named = insights.name_decks(keyed, ds.player_decks, "pick", "opponent").select("season", "pick", "opponent", "n_matches")
     assert {tuple(r) for r in named.collect()} == {tuple(r)[:4] for r in insights.counter_picks(ds.matches, ds.player_decks, ds.seasons, min_matches=1).collect()}
+    pairs = insights.deck_pair_results(ds.matches, insights.by_deck_key(ds.player_decks)).collect()
+    assert pairs and {len(key) for r in pairs for key in (r.deck, r.opponent)} == {16}
