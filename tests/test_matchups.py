@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -35,6 +36,13 @@ def test_strengths_solve_their_equations(spark):
         assert abs(missing) <= 2 * strength / (strength + 1) ** 2 * 1.01 * matchups.PRECISION
 
 
+def test_estimated_sizes_do_not_grow_with_the_rounds(spark, capsys):
+    pairs = spark.createDataFrame(both("S1", "a", "b", 20, 1) + both("S1", "b", "c", 9, 3), PAIRS)
+    matchups.paired_strengths(pairs).explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^ ]+ \w+)", capsys.readouterr().out)
+    assert sizes and all(size.split()[1] in ("B", "KiB", "MiB") and "E" not in size.split()[0] for size in sizes)
+
+
 def test_small_season_by_hand(spark, tmp_path):
     folder = small_case.write(spark, str(tmp_path))
     rows = {(r.season, r.deck, r.opponent): tuple(r)[3:7] for r in jobs.deck_matchup_matrix(spark, folder).collect()}
