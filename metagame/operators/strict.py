@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metagame.functions import parse_start_time
+from metagame.operators.joins import broadcast_checked
 
 
 def checked_deliveries(docs: DataFrame) -> DataFrame:
@@ -44,6 +45,16 @@ def load_summary(checked: DataFrame) -> DataFrame:
                     *(F.coalesce(f"kept.{c}", F.lit(0).cast("long")).alias(c) for c in ("n_deck_lines", "n_matches"))))
 
 
+def kept_deliveries(docs: DataFrame, checked: DataFrame, summary: DataFrame) -> DataFrame:
+    """The documents of the deliveries that ``summary`` keeps.
+
+    Nearly all are kept. So the others, refused or replaced, are looked up, and documents stay where they are read.
+    """
+    others = checked.select("source_file").join(summary.select("source_file"), "source_file", "left_anti")
+    others = broadcast_checked(others.select(F.col("source_file").alias("_other")).checkpoint())
+    return docs.join(others, F.col("source_file").eqNullSafe(F.col("_other")), "left_anti")
+
+
 def refused_deliveries(checked: DataFrame) -> DataFrame:
     """One row per fault of every refused delivery."""
     return checked.select("source_file", "tournament_id", F.explode("faults").alias("fault")).select("source_file", "tournament_id", "fault.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from metagame.operators import strict
 from metagame.plans import jobs
 from metagame.sources.snapshots import latest_snapshot
 from tests.small_case import ANT, DOCUMENT, RED
@@ -43,3 +44,19 @@ def test_a_faulty_delivery_is_refused_whole(spark, tmp_path):
     assert {tuple(r) for r in refused.collect()} == {
         ("a2", "a", "null_score", 2), ("a2", "a", "null_score", 3), ("a3", "a", "bad_player_count", None), ("a3", "a", "null_count", 2),
         ("c1", "c", "bad_date", None), ("c2", "c", "bad_player_count", None)}
+
+
+def test_documents_are_not_moved_to_leave_some_out(spark, capsys):
+    rows = [delivery("a1", 1, "a"), delivery("a1", 1, "a"), delivery("a2", 2, "a", players="n/a"), delivery("b1", 1, "b"), delivery("b2", 2, "b"), delivery("c1", 1, "c", date="")]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    checked = strict.checked_deliveries(docs).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the deliveries were too many to broadcast
+    try:
+        kept = strict.kept_deliveries(docs, checked, strict.load_summary(checked).checkpoint())
+        assert sorted(r.source_file for r in kept.collect()) == ["a1", "a1", "b2"]
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
